@@ -187,3 +187,103 @@ def raw_record_faults(pages: DataFrame, expected_keys) -> DataFrame:
         F.when(~F.array_contains(keys, "country") | F.col("_country_null"), F.lit("null_country")),
         F.when(F.size(F.array_except(keys, allowed)) > 0, F.lit("extra_key"))))
     return recs.select("fetch_id", "page", "pos", F.explode(faults).alias("fault"))
+
+
+# DuckDB statements stating the same results. The cutoff is stated as an
+# explicit page-by-page walk (a recursive CTE), independently of the
+# aggregation used above.
+
+_PAGE_CLASS_SQL = """
+pj AS (SELECT DISTINCT fetch_id, page, status, body,
+              CASE WHEN json_valid(body) THEN body END AS j FROM api_pages),
+pk AS (SELECT *, json_type(j) AS t, json_type(j, '$[0]') AS t0,
+              CASE WHEN json_type(j, '$[0]') = 'OBJECT' THEN json_keys(j, '$[0]') END AS k0,
+              CASE WHEN json_type(j, '$[0].pages') IN ('BIGINT', 'UBIGINT')
+                   THEN TRY_CAST(json_extract_string(j, '$[0].pages') AS INTEGER) END AS pages,
+              CASE WHEN json_type(j, '$[0].total') IN ('BIGINT', 'UBIGINT')
+                   THEN TRY_CAST(json_extract_string(j, '$[0].total') AS INTEGER) END AS total
+       FROM pj),
+cls AS (
+  SELECT fetch_id, page,
+    CASE WHEN status <> 200 THEN 'http_error'
+         WHEN t = 'NULL' OR (t = 'ARRAY' AND json_array_length(j) = 0)
+              OR (t = 'OBJECT' AND len(json_keys(j)) = 0)
+              OR (t = 'VARCHAR' AND json_extract_string(j, '$') = '') THEN 'empty'
+         WHEN j IS NULL OR t <> 'ARRAY' OR t0 IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+         WHEN list_contains(k0, 'message') THEN 'api_error'
+         WHEN NOT list_contains(k0, 'pages') THEN 'no_page_count'
+         WHEN pages IS NULL OR json_type(j, '$[1]') IS DISTINCT FROM 'ARRAY' THEN 'malformed'
+         ELSE 'ok' END AS page_status,
+    pages, total,
+    CASE WHEN json_type(j, '$[1]') = 'ARRAY' THEN json_array_length(j, '$[1]')::INTEGER END AS n
+  FROM pk)
+"""
+
+PAGE_STATUS_SQL = "WITH " + _PAGE_CLASS_SQL + """
+SELECT fetch_id, page, page_status, pages,
+       CASE WHEN page_status = 'ok' THEN n END AS n_records
+FROM cls
+"""
+
+_WALK_SQL = _PAGE_CLASS_SQL + """,
+req AS (SELECT DISTINCT fetch_id FROM api_pages),
+walk AS (
+  SELECT r.fetch_id, 1 AS page, c.page_status, c.pages FROM req r
+  LEFT JOIN cls c ON c.fetch_id = r.fetch_id AND c.page = 1
+  UNION ALL
+  SELECT w.fetch_id, w.page + 1, c.page_status, c.pages FROM walk w
+  LEFT JOIN cls c ON c.fetch_id = w.fetch_id AND c.page = w.page + 1
+  WHERE w.page_status = 'ok' AND w.page < w.pages),
+cut AS (
+  SELECT fetch_id, count(*) FILTER (WHERE page_status = 'ok')::INTEGER AS pages_kept,
+         coalesce(CASE arg_max(coalesce(page_status, '-'), page) WHEN 'ok' THEN 'complete'
+                  WHEN '-' THEN 'missing' ELSE arg_max(page_status, page) END, 'missing') AS end_reason
+  FROM walk GROUP BY fetch_id)
+"""
+
+PAGE_CUTOFF_SQL = "WITH RECURSIVE " + _WALK_SQL + """
+SELECT fetch_id, pages_kept, end_reason, end_reason = 'malformed' AS failed FROM cut
+"""
+
+_KEPT_RECORDS_SQL = _WALK_SQL + """,
+kept AS (SELECT DISTINCT p.fetch_id, p.page, p.body FROM api_pages p JOIN cut c USING (fetch_id)
+         WHERE c.end_reason <> 'malformed' AND p.page BETWEEN 1 AND c.pages_kept),
+recs AS (SELECT fetch_id, page, pos::INTEGER AS pos, json_extract(body, '$[1][' || pos || ']') AS rec
+         FROM (SELECT *, unnest(range(json_array_length(body, '$[1]')::BIGINT)) AS pos FROM kept))
+"""
+
+PAGE_RECORDS_SQL = "WITH RECURSIVE " + _KEPT_RECORDS_SQL + """
+SELECT r.fetch_id, f.run_date, r.page, r.pos,
+       json_extract_string(rec, '$.indicator.id') AS indicator_id,
+       json_extract_string(rec, '$.country.value') AS country_name,
+       json_extract_string(rec, '$.countryiso3code') AS countryiso3code,
+       json_extract_string(rec, '$.date') AS date,
+       TRY_CAST(json_extract_string(rec, '$.value') AS DOUBLE) AS value
+FROM recs r LEFT JOIN fetch_log f USING (fetch_id)
+"""
+
+FETCH_COMPLETENESS_SQL = "WITH RECURSIVE " + _WALK_SQL + """,
+per AS (SELECT fetch_id, max(pages) FILTER (WHERE page = 1) AS p1,
+               max(total) FILTER (WHERE page = 1) AS t1, count(DISTINCT page)::INTEGER AS present
+        FROM cls GROUP BY fetch_id),
+kr AS (SELECT c.fetch_id, sum(n) AS recs FROM cls c JOIN cut USING (fetch_id)
+       WHERE cut.end_reason <> 'malformed' AND c.page BETWEEN 1 AND cut.pages_kept GROUP BY c.fetch_id)
+SELECT per.fetch_id, per.p1 AS pages_announced, per.t1 AS total_announced, per.present AS pages_present,
+       cut.pages_kept,
+       CASE WHEN cut.end_reason = 'malformed' THEN 0 ELSE coalesce(kr.recs, 0) END::BIGINT AS records_kept,
+       coalesce(CASE WHEN cut.end_reason = 'malformed' THEN 0 ELSE coalesce(kr.recs, 0) END = per.t1, false) AS complete,
+       coalesce(EXISTS (SELECT 1 FROM cls x WHERE x.fetch_id = per.fetch_id AND x.pages <> per.p1), false) AS count_changed
+FROM per JOIN cut USING (fetch_id) LEFT JOIN kr USING (fetch_id)
+"""
+
+RAW_RECORD_FAULTS_SQL = "WITH RECURSIVE " + _KEPT_RECORDS_SQL + """,
+k AS (SELECT *, CASE WHEN json_type(rec) = 'OBJECT' THEN json_keys(rec) ELSE []::VARCHAR[] END AS keys FROM recs)
+SELECT fetch_id, page, pos, 'no_value_key' AS fault FROM k WHERE NOT list_contains(keys, 'value')
+UNION ALL
+SELECT fetch_id, page, pos, 'null_country' FROM k
+WHERE NOT list_contains(keys, 'country') OR json_type(rec, '$.country') = 'NULL'
+UNION ALL
+SELECT fetch_id, page, pos, 'extra_key' FROM k
+WHERE len(list_filter(keys, lambda x: x NOT IN ('indicator', 'country', 'countryiso3code', 'date', 'value',
+                                           'unit', 'obs_status', 'decimal'))) > 0
+"""
