@@ -207,3 +207,155 @@ def fetch_completeness(spark, folder):
 
 def raw_record_faults(spark, folder):
     return pg.raw_record_faults(read_table(spark, folder, "api_pages"), RECORD_KEYS)
+
+
+# Jobs that write -----------------------------------------------------------------
+#
+# Each runs in a fresh workspace under the session's checkpoint folder. The
+# star tables of ``folder`` are the stored state the job starts from.
+
+def _store(spark: SparkSession, folder: str, purpose: str, seed: bool = True):
+    import uuid
+
+    from .plans.store import DIMENSION, FACT, REPORT, StarStore
+    from .session import new_workspace
+
+    store = StarStore(spark, new_workspace(spark, purpose),
+                      database=f"pf_{purpose}_{uuid.uuid4().hex[:8]}")
+    if seed:
+        store.seed({DIMENSION: read_table(spark, folder, "country_dim"),
+                    FACT: read_table(spark, folder, "gdp_fact"),
+                    REPORT: read_table(spark, folder, "pivot_gdp_report")})
+    return store
+
+
+def latest_run_date(df: DataFrame):
+    """Latest run date of a table (one scalar)."""
+    return df.agg(F.max("run_date")).first()[0]
+
+
+def latest_extract_date(spark, folder):
+    """Latest run date among requests that have raw pages to extract."""
+    log = read_table(spark, folder, "fetch_log")
+    raw = read_table(spark, folder, "api_pages").select("fetch_id")
+    return latest_run_date(log.join(raw, "fetch_id", "left_semi"))
+
+
+def extract_run(spark, folder, run_date=None):
+    from .plans.extract import extract_run as run
+    run_date = run_date or latest_extract_date(spark, folder)
+    store = _store(spark, folder, "extract", seed=False)
+    return run(store, read_table(spark, folder, "fetch_log"),
+               read_table(spark, folder, "api_pages"), run_date).records
+
+
+def transform_run(spark, folder, run_date=None, indicator=None):
+    from .plans.transform import transform_run as run
+    records = _records(spark, folder)
+    run_date = run_date or latest_run_date(records)
+    return run(_store(spark, folder, "transform", seed=False), records, run_date, indicator)
+
+
+def load_run(spark, folder, run_date=None, mode="skip"):
+    from .plans.daily import load_run as run
+    records = _records(spark, folder)
+    run_date = run_date or latest_run_date(records)
+    facts = run(_store(spark, folder, "load"), records, run_date, HEADLINE_INDICATOR, mode)
+    return facts.select("fact_id", "fetch_id", "country_id", "iso3_code", "name", "year", "value")
+
+
+def load_run_append_new(spark, folder, run_date=None):
+    return load_run(spark, folder, run_date, mode="append_new")
+
+
+def backfill_runs(spark, folder):
+    from .plans.daily import backfill_runs as run
+    facts = run(_store(spark, folder, "backfill"), _records(spark, folder), HEADLINE_INDICATOR)
+    return facts.select("run_date", "fact_id", "fetch_id", "country_id", "iso3_code", "name", "year", "value")
+
+
+def etl_run(spark, folder, run_date=None):
+    from .plans.daily import etl_run as run
+    run_date = run_date or latest_extract_date(spark, folder)
+    return run(_store(spark, folder, "etl"), read_table(spark, folder, "fetch_log"),
+               read_table(spark, folder, "api_pages"), run_date)
+
+
+def rerun_run_date(spark, folder, run_date=None):
+    """The daily job run twice for one date; returns what the second run loaded."""
+    from .plans.daily import etl_run as run
+    run_date = run_date or latest_extract_date(spark, folder)
+    store = _store(spark, folder, "rerun")
+    log, raw = read_table(spark, folder, "fetch_log"), read_table(spark, folder, "api_pages")
+    run(store, log, raw, run_date)
+    return run(store, log, raw, run_date)
+
+
+class RunStopped(RuntimeError):
+    """Raised by a phase hook to stop a run part-way."""
+
+
+def resume_after_stop(spark, folder, run_date=None, stop_after="facts"):
+    """The daily job stopped after a phase and started again; returns the facts both attempts appended."""
+    from .plans.daily import etl_run as run
+    run_date = run_date or latest_extract_date(spark, folder)
+    store = _store(spark, folder, "resume")
+    log, raw = read_table(spark, folder, "fetch_log"), read_table(spark, folder, "api_pages")
+
+    def stop(phase):
+        if phase == stop_after:
+            raise RunStopped(phase)
+
+    try:
+        run(store, log, raw, run_date, on_phase=stop)
+    except RunStopped:
+        pass
+    return run(store, log, raw, run_date)
+
+
+def report_run(spark, folder, run_date=None):
+    from .plans.report import report_run as run
+    run_date = run_date or latest_run_date(read_table(spark, folder, "fetch_log"))
+    return run(_store(spark, folder, "report"), run_date).table
+
+
+def etl_then_report(spark, folder, run_date=None):
+    from .plans.daily import etl_run as etl
+    from .plans.report import report_run as report
+    run_date = run_date or latest_extract_date(spark, folder)
+    store = _store(spark, folder, "etl_report")
+    etl(store, read_table(spark, folder, "fetch_log"), read_table(spark, folder, "api_pages"), run_date)
+    return report(store, run_date).table
+
+
+def report_export(spark, folder, run_date=None):
+    from .plans.report import export_rows, write_exports
+    from .session import materialize
+    run_date = run_date or latest_run_date(read_table(spark, folder, "fetch_log"))
+    dim, fact = _star(spark, folder)
+    rows = materialize(export_rows(pivot.period_pivot(dim, fact, DEFAULT_PERIODS, DEFAULT_DIVISOR),
+                                   DEFAULT_PERIODS))
+    store = _store(spark, folder, "export", seed=False)
+    write_exports(rows, store.report_folder(run_date))
+    return rows
+
+
+def report_drift(spark, folder):
+    from .plans.report import report_drift as drift
+    dim, fact = _star(spark, folder)
+    fresh = pivot.period_pivot(dim, fact, DEFAULT_PERIODS, DEFAULT_DIVISOR)
+    return drift(read_table(spark, folder, "pivot_gdp_report"), fresh, DEFAULT_PERIODS)
+
+
+def create_star_tables(spark, folder):
+    store = _store(spark, folder, "create")
+    store.create_tables()
+    return store.describe()
+
+
+def reset_star_tables(spark, folder):
+    from .plans.store import DIMENSION, FACT, REPORT
+    store = _store(spark, folder, "reset")
+    existed = store.drop_tables()
+    rows = [(n, existed[n], store.exists(n)) for n in (DIMENSION, FACT, REPORT)]
+    return spark.createDataFrame(rows, "table_name string, existed boolean, present boolean")
