@@ -359,3 +359,65 @@ def reset_star_tables(spark, folder):
     existed = store.drop_tables()
     rows = [(n, existed[n], store.exists(n)) for n in (DIMENSION, FACT, REPORT)]
     return spark.createDataFrame(rows, "table_name string, existed boolean, present boolean")
+
+
+# Streams -----------------------------------------------------------------------
+#
+# Each stream reads the table's files as they arrive and is run here until
+# everything present is processed; the returned DataFrame reads its sink.
+
+def stream_source(folder: str, name: str) -> str:
+    """Glob selecting a stored table's parquet file(s) as a stream source."""
+    return f"{folder.rstrip('/')}/{name}.parquet*"
+
+
+def _stream_dirs(spark, purpose):
+    from .session import new_workspace
+    root = new_workspace(spark, purpose)
+    return root, f"{root}/checkpoint"
+
+
+def silver_stream(spark, folder):
+    from .streaming.silver import read_silver, silver_stream as run
+    root, ck = _stream_dirs(spark, "silver_stream")
+    run(spark, stream_source(folder, "bronze_records"), f"{root}/silver", ck)
+    return read_silver(spark, f"{root}/silver")
+
+
+def landing_volume_windows(spark, folder):
+    from .streaming.windows import landing_volume_windows as run, read_windows
+    root, ck = _stream_dirs(spark, "landing_windows")
+    run(spark, stream_source(folder, "bronze_records"), f"{root}/partials", ck)
+    return read_windows(spark, f"{root}/partials")
+
+
+def late_row_watermark(spark, folder):
+    from .streaming.windows import late_row_watermark as run
+    root, ck = _stream_dirs(spark, "late_watermark")
+    run(spark, stream_source(folder, "bronze_records"), f"{root}/windows", ck)
+    return spark.read.parquet(f"{root}/windows")
+
+
+def streaming_report_refresh(spark, folder):
+    from .streaming.report import read_report, streaming_report_refresh as run
+    root, ck = _stream_dirs(spark, "report_stream")
+    dim = read_table(spark, folder, "country_dim")
+    run(spark, stream_source(folder, "gdp_fact"), dim, f"{root}/snapshot", ck, DEFAULT_PERIODS)
+    return read_report(spark, f"{root}/snapshot", dim, DEFAULT_PERIODS, DEFAULT_DIVISOR)
+
+
+def page_stream_landing(spark, folder):
+    from .streaming.pages import close_pending, page_stream_landing as run, read_landed
+    root, ck = _stream_dirs(spark, "page_stream")
+    log = read_table(spark, folder, "fetch_log")
+    run(spark, stream_source(folder, "api_pages"), log, root, ck)
+    close_pending(spark, root, log)
+    return read_landed(spark, root)
+
+
+def streaming_star_load(spark, folder):
+    from .streaming.star import load_sealed, loaded_facts, streaming_star_load as run
+    store = _store(spark, folder, "star_stream")
+    run(store, stream_source(folder, "bronze_records"), store.run_path("stream", "checkpoint"))
+    load_sealed(store, "stream-final", everything=True)
+    return loaded_facts(store)
