@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import spread
+
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 PAGE_STATUSES = ("ok", "http_error", "empty", "malformed", "api_error", "no_page_count")
@@ -64,7 +66,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     Identical repeated page rows are copies; they are classified first (a
     narrow step) and the small classified rows are then de-duplicated.
     """
-    parsed = parse_pages(pages.select("fetch_id", "page", "status", "body"))
+    parsed = parse_pages(spread(pages.select("fetch_id", "page", "status", "body")))
     return (parsed.select("fetch_id", "page", *_class_columns())
             .dropDuplicates(["fetch_id", "page"]))
 
@@ -129,7 +131,7 @@ def unnest_records(kept: DataFrame) -> DataFrame:
     Also returns ``_rec`` (the record as VARIANT) for fault checks.
     """
     recs = F.try_variant_get(F.try_parse_json(F.col("body")), "$[1]", "array<variant>")
-    exploded = kept.select("fetch_id", "page", F.posexplode(recs).alias("pos", "_rec"))
+    exploded = spread(kept).select("fetch_id", "page", F.posexplode(recs).alias("pos", "_rec"))
     r = F.col("_rec")
     return exploded.select(
         "fetch_id", "page", F.col("pos").cast("int").alias("pos"),
