@@ -145,8 +145,8 @@ def decide_batches(pairs: DataFrame, mode: str = SKIP) -> DataFrame:
 def plan_load(rows: DataFrame, dim: DataFrame, fact: DataFrame, mode: str = SKIP) -> LoadPlan:
     """Plan one load of ``rows`` (run_date, fetch_id, page, pos, countryiso3code,
     country_name, date, value; already restricted to one indicator and non-null values)."""
-    rows = materialize(rows.select("run_date", "fetch_id", "page", "pos", "countryiso3code",
-                                   "country_name", "date", "value"))
+    rows = rows.select("run_date", "fetch_id", "page", "pos", "countryiso3code",
+                       "country_name", "date", "value")
     pairs = materialize(batch_pairs(rows, dim))
     decisions = materialize(decide_batches(pairs, mode))
     accepted = decisions.where("accepted").select(*BATCH)

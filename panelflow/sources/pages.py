@@ -94,7 +94,8 @@ def page_cutoff(classes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("pages_present"),
         F.max(first_pages).alias("pages_announced"),
         F.max(F.when(F.col("page") == 1, F.col("total"))).alias("total_announced"),
-        F.collect_set("pages").alias("_counts"),
+        F.min("pages").alias("_min_pages"),
+        F.max("pages").alias("_max_pages"),
     )
     first_missing = F.when(F.col("_has_first"), F.col("_gap_after")).otherwise(F.lit(1))
     term_wins = (F.col("_term").isNotNull()
@@ -107,7 +108,8 @@ def page_cutoff(classes: DataFrame) -> DataFrame:
     reason = (F.when(term_wins, F.lit("complete"))
               .when(bad_wins, F.col("_bad_status"))
               .otherwise(F.lit("missing")))
-    changed = F.exists("_counts", lambda x: x != F.col("pages_announced"))
+    changed = ((F.col("_min_pages") != F.col("pages_announced"))
+               | (F.col("_max_pages") != F.col("pages_announced")))
     return per_req.select(
         "fetch_id", kept.cast("int").alias("pages_kept"), reason.alias("end_reason"),
         (reason == "malformed").alias("failed"),
