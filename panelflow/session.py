@@ -54,13 +54,16 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+    """Cut lineage by writing ``df`` as parquet under the shared checkpoint folder and reading it back.
 
     Used where a result must not be recomputed differently (ids, decisions)
-    or where several actions read the same expensive intermediate.
+    or where several actions read the same intermediate. One write job,
+    columnar files, and the read-back carries exact size statistics, so a
+    small result can be broadcast on a measured size.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_root(df.sparkSession)}/panelflow/stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
