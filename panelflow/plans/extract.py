@@ -44,7 +44,7 @@ BRONZE_LAYER_SCHEMA = T.StructType([
 
 @dataclass
 class ExtractResult:
-    records: DataFrame       # the contract columns, read back from the written partition
+    records: DataFrame       # the landed record columns, read back from the written partition
     landed: DataFrame        # the partition with the raw record and fault flags
     page_classes: DataFrame  # fetch_id, page, page_status, pages, n_records
     cutoff: DataFrame        # fetch_id, pages_kept, end_reason, failed
