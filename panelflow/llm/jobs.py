@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from . import fingerprints as fp
 from .common import documents
 from .near_duplicates import duplicate_classes
 from .packing import pack_sequences
+from .personal_data import KINDS, find_personal_data, train_judge
 from .quality import judge_quality
 from .secrets import find_secrets
+from .sharding import balanced_shards
 from .spans import as_text, counts, of_kinds
 from .tokens import token_pieces
 
@@ -39,3 +42,35 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates, named by the smallest document id in it."""
     return duplicate_classes(documents(spark, folder)).select("doc_id", "class_id")
+
+
+def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard, of 24 with near equal bytes, and its slot there."""
+    return balanced_shards(documents(spark, folder)).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how far it tells a half-replaced text from another document.
+
+    The edited text ends with the beginning of the next document.
+    """
+    text, following = F.col("text"), F.col("next_text")
+    half = F.floor(F.length(text) / 2).cast("int")
+    edited = F.concat(F.substring(text, F.lit(1), F.length(text) - half), F.substring(following, F.lit(1), half))
+    sketched = (fp.with_next_text(documents(spark, folder))
+                .select("doc_id", F.length(text).cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
+                        fp.sketch(text).alias("own"), fp.sketch(edited).alias("edited"), fp.sketch(following).alias("next")))
+    return sketched.select("doc_id", "n_chars", "edited_sha256", fp.as_text(F.col("own")).alias("fingerprint"),
+                           fp.as_text(F.col("edited")).alias("edited_fingerprint"),
+                           fp.resemblance(F.col("own"), F.col("edited")).alias("near_edited"),
+                           fp.resemblance(F.col("own"), F.col("next")).alias("near_next"),
+                           fp.distinct_shingles(F.col("own")).alias("distinct_shingles"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The places of every document's personal data, with a digest of those in well-known formats."""
+    known, found = find_personal_data(F.col("text"), train_judge(spark))
+    spans = documents(spark, folder).select("doc_id", known.alias("known"), found.alias("found"))
+    return spans.select("doc_id", *counts(F.col("known"), *KINDS), F.sha2(as_text(F.col("known")), 256).alias("base_sha256"),
+                        as_text(F.col("found")).alias("spans"))
