@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from . import fingerprints as fp
 from .common import documents
+from .language_model import score_documents
 from .near_duplicates import duplicate_classes
 from .packing import pack_sequences
 from .personal_data import KINDS, find_personal_data, train_judge
@@ -74,3 +75,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     spans = documents(spark, folder).select("doc_id", known.alias("known"), found.alias("found"))
     return spans.select("doc_id", *counts(F.col("known"), *KINDS), F.sha2(as_text(F.col("known")), 256).alias("base_sha256"),
                         as_text(F.col("found")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability by a model that learns from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(documents(spark, folder), held_out)
