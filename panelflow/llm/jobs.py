@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import fingerprints as fp
+from .chat import repair_conversations
 from .common import documents
 from .language_model import score_documents
 from .near_duplicates import duplicate_classes
 from .packing import pack_sequences
 from .personal_data import KINDS, find_personal_data, train_judge
+from .pieces import encode_pieces
 from .quality import judge_quality
 from .secrets import find_secrets
 from .sharding import balanced_shards
@@ -81,3 +83,13 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability by a model that learns from nine tenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     return score_documents(documents(spark, folder), held_out)
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every turn of every conversation in the chat format, with its role repaired."""
+    return repair_conversations(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives the text again."""
+    return encode_pieces(documents(spark, folder)).select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "restored")
