@@ -119,7 +119,7 @@ def train_judge(spark: SparkSession, rows: int = 4000, precision: float = 0.98)
     data = data.select("id", "kind", "label", *(c.alias(name) for name, c in named.items()))
     kept_out = F.pmod(F.xxhash64("id"), F.lit(4)) == 0
     probability = fit_trees(data.where(~kept_out), list(named), "label")
-    scored = data.where(kept_out).select("kind", "label", F.round(probability([F.col(n) for n in named]), 3).alias("score"))
+    scored = data.where(kept_out).select("kind", "label", (F.floor(1000 * probability([F.col(n) for n in named])) / 1000).alias("score"))
     limits = dict.fromkeys(KINDS, 2.0)
     right, seen = dict.fromkeys(KINDS, 0.0), dict.fromkeys(KINDS, 0)
     steps = scored.groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("n"))

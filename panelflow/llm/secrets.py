@@ -50,7 +50,7 @@ def character_class(text: str) -> str | None:
 
 def random_stretches(text: str, limit: float, window: int = WINDOW) -> list[tuple[int, int]]:
     """Maximal (start, end) stretches covered by windows whose entropy is at least ``limit``."""
-    gain = [0.0, *(n * log2(n) for n in range(1, window + 1))]
+    gain = [0.0, *(n * log2(n) for n in range(1, window + 2))]
     counts: dict[str, int] = {}
     total, found = 0.0, []
     for end, char in enumerate(text, 1):
