@@ -24,13 +24,13 @@ def trimmed(c) -> Column:
 def load_year(c) -> Column:
     """Year as the load stores it: trimmed signed digits in int range, else null."""
     t = trimmed(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int"))
 
 
 def digit_year(c) -> Column:
     """Year of a record for current-value analyses: trimmed unsigned digits in int range."""
     t = trimmed(c)
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[0-9]+\z"), t.try_cast("int"))
 
 
 def year_problem(c) -> Column:

@@ -123,7 +123,9 @@ def entity_selection(spark, folder):
 def unanswered_entities(spark, folder):
     log = read_table(spark, folder, "fetch_log")
     raw = read_table(spark, folder, "api_pages")
-    answered = (read_table(spark, folder, "bronze_records").select("fetch_id", "countryiso3code")
+    # A request with raw pages is answered by the records of its kept pages alone.
+    landed = read_table(spark, folder, "bronze_records").select("fetch_id", "countryiso3code")
+    answered = (landed.join(raw.select("fetch_id").distinct(), "fetch_id", "left_anti")
                 .unionByName(pg.page_records(log, raw).select("fetch_id", "countryiso3code")))
     return landing.unanswered_entities(log, answered)
 
@@ -416,8 +418,8 @@ def page_stream_landing(spark, folder):
 
 
 def streaming_star_load(spark, folder):
-    from .streaming.star import load_sealed, loaded_facts, streaming_star_load as run
+    from .streaming.star import load_landed, loaded_facts, streaming_star_load as run
     store = _store(spark, folder, "star_stream")
     run(store, stream_source(folder, "bronze_records"), store.run_path("stream", "checkpoint"))
-    load_sealed(store, "stream-final", everything=True)
+    load_landed(store)
     return loaded_facts(store)

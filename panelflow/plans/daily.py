@@ -54,6 +54,11 @@ class RunLog:
         row = spark.createDataFrame([(run_key, attempt, phase)], "run_key string, attempt string, phase string")
         row.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(self.path)
 
+    def finished(self, prefix: str) -> DataFrame:
+        """``run_key, attempt`` of the finished attempts of runs whose key starts with ``prefix``."""
+        return (self._read().where(F.col("run_key").startswith(prefix) & (F.col("phase") == "done"))
+                .select("run_key", "attempt").distinct())
+
     def unfinished_attempt(self, run_key: str) -> str | None:
         """The last attempt of ``run_key`` if it staged a plan but did not finish."""
         rows = (self._read().where(F.col("run_key") == run_key)

@@ -59,7 +59,7 @@ def extract_records(fetch_log: DataFrame, api_pages: DataFrame, run_date):
     pages = api_pages.join(requests.select("fetch_id"), "fetch_id", "left_semi")
     classes = materialize(pg.classify_pages(pages))
     cutoff = materialize(pg.page_cutoff(classes))
-    recs = pg.unnest_records(pg.kept_pages(pages, cutoff))
+    recs = pg.kept_only(pg.unnest_records(pages), cutoff)
     landed = recs.join(requests, "fetch_id").select(
         "fetch_id", "page", "pos", "indicator_id", "country_name", "countryiso3code", "date", "value",
         F.coalesce(F.array_contains("_keys", "value"), F.lit(False)).alias("has_value_key"),

@@ -80,13 +80,16 @@ def _classify_pairs(pairs: DataFrame, mode: str) -> DataFrame:
     code_null = F.col("countryiso3code").isNull()
     year_bad = F.col("_bad_year") > 0
     fresh = ~code_null & ~F.col("_stored")
+    # No load ever stores a long code, so no earlier batch can excuse it.
+    long_code = fresh & (F.length("countryiso3code") > MAX_CODE_LENGTH)
     if mode == SKIP:
-        definite = code_null & (year_bad | F.col("_new_bad"))
-        conditional = fresh & (year_bad | F.col("_new_bad"))
+        definite = long_code | (code_null & (year_bad | F.col("_new_bad")))
+        conditional = fresh & ~long_code & (year_bad | F.col("_new_bad"))
     else:
-        definite = year_bad | (code_null & F.col("_new_bad"))
-        conditional = fresh & F.col("_new_bad") & ~year_bad
-    return pairs.withColumn("_definite", definite).withColumn("_conditional", conditional)
+        definite = year_bad | long_code | (code_null & F.col("_new_bad"))
+        conditional = fresh & ~long_code & F.col("_new_bad") & ~year_bad
+    return pairs.withColumn("_definite", F.coalesce(definite, F.lit(False))).withColumn(
+        "_conditional", F.coalesce(conditional, F.lit(False)))
 
 
 def decide_batches(pairs: DataFrame, mode: str = SKIP) -> DataFrame:
@@ -106,7 +109,7 @@ def decide_batches(pairs: DataFrame, mode: str = SKIP) -> DataFrame:
     cond = (pairs.where(F.col("_conditional")).join(suspect, list(BATCH), "left_semi")
             .select(*BATCH, "countryiso3code"))
     codes = cond.select("countryiso3code").distinct()
-    code_pairs = pairs.select(*BATCH, "countryiso3code").join(codes, "countryiso3code", "left_semi")
+    code_pairs = pairs.select(*BATCH, "countryiso3code", "_conditional").join(codes, "countryiso3code", "left_semi")
     fixed_first_accepted = (code_pairs.join(status.where(F.col("_status") == "accepted"), list(BATCH))
                             .groupBy("countryiso3code").agg(F.min(_batch_key()).alias("_fa_fixed")))
     # Pairs of suspect batches for those codes: the only rows that change between rounds.
@@ -119,7 +122,8 @@ def decide_batches(pairs: DataFrame, mode: str = SKIP) -> DataFrame:
         sp = suspect_pairs.join(pending, list(BATCH))
         per_code = sp.groupBy("countryiso3code").agg(
             F.min(F.when(F.col("_status") == "accepted", _batch_key())).alias("_fa_round"),
-            F.min(F.when(F.col("_status") == "unknown", _batch_key())).alias("_fu"),
+            # Only a batch without a violation on the code can introduce it.
+            F.min(F.when((F.col("_status") == "unknown") & ~F.col("_conditional"), _batch_key())).alias("_fu"),
             F.first("_fa_fixed", ignorenulls=True).alias("_fa_fixed"))
         fa = F.least(F.col("_fa_fixed"), F.col("_fa_round"))
         judged = (cond.join(pending.where(F.col("_status") == "unknown"), list(BATCH))
@@ -127,7 +131,8 @@ def decide_batches(pairs: DataFrame, mode: str = SKIP) -> DataFrame:
                   .withColumn("_b", _batch_key())
                   .select(*BATCH,
                           (fa.isNotNull() & (fa < F.col("_b"))).alias("_harmless"),
-                          ((fa.isNull() | (fa > F.col("_b"))) & (F.col("_fu") == F.col("_b"))).alias("_harmful")))
+                          ((fa.isNull() | (fa > F.col("_b"))) & (F.col("_fu").isNull() | (F.col("_fu") > F.col("_b"))))
+                          .alias("_harmful")))
         verdict = judged.groupBy(*BATCH).agg(
             F.when(F.max("_harmful"), F.lit("rejected"))
             .when(F.min("_harmless"), F.lit("accepted"))
@@ -208,14 +213,18 @@ def plan_load(rows: DataFrame, dim: DataFrame, fact: DataFrame, mode: str = SKIP
     facts = materialize(facts.select("run_date", "fact_id", "fetch_id", "country_id",
                                      F.col("countryiso3code").alias("iso3_code"), "name",
                                      F.col("year").cast("int"), "value", "page", "pos"))
-    rejected = _rejections(pairs, decisions, mode)
+    rejected = _rejections(pairs, decisions, intro, mode)
     return LoadPlan(facts=facts,
                     entities=entities.select("id", "name", F.col("countryiso3code").alias("iso3_code")),
                     rejected=rejected, decisions=decisions)
 
 
-def _rejections(pairs: DataFrame, decisions: DataFrame, mode: str) -> DataFrame:
-    p = _classify_pairs(pairs, mode).where(F.col("_definite") | F.col("_conditional"))
+def _rejections(pairs: DataFrame, decisions: DataFrame, intro: DataFrame, mode: str) -> DataFrame:
+    """The violations of each rejected batch, without those on codes that an earlier batch had stored by then."""
+    p = (_classify_pairs(pairs, mode).where(F.col("_definite") | F.col("_conditional"))
+         .join(intro, "countryiso3code", "left"))
+    by_then = F.coalesce(F.col("_intro") < _batch_key(), F.lit(False))
+    p = p.where(~by_then | (F.lit(mode == APPEND_NEW) & (F.col("_bad_year") > 0)))
     counts = p.groupBy(*BATCH).agg(
         F.sum("_bad_year").cast("bigint").alias("bad_year"),
         F.count_if(F.length("countryiso3code") > MAX_CODE_LENGTH).alias("long_code"),

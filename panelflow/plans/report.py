@@ -30,9 +30,15 @@ class ReportResult:
 
 
 def padded_fresh_rows(fresh: DataFrame, periods) -> DataFrame:
-    """Fresh pivot rows as the report table stores them: padded code, decimal cells."""
-    return fresh.select(F.col("id").alias("dim_id"), "name", pad_code("iso3_code").alias("iso3_code"),
+    """Fresh pivot rows as the report table stores them: padded code, decimal cells.
+
+    Of rows whose padded codes are equal, the one with the smallest dimension id stays; null codes are all kept.
+    """
+    rows = fresh.select(F.col("id").alias("dim_id"), "name", pad_code("iso3_code").alias("iso3_code"),
                         *[F.col(str(p)).cast(DECIMAL).alias(period_column(p)) for p in periods])
+    same = F.when(F.col("iso3_code").isNull(), F.col("dim_id"))
+    return (rows.groupBy(F.col("iso3_code").alias("_code"), same.alias("_id"))
+            .agg(F.min_by(F.struct(*rows.columns), "dim_id").alias("_row")).select("_row.*"))
 
 
 def merge_report(stored: DataFrame, fresh: DataFrame, periods) -> DataFrame:
@@ -42,7 +48,7 @@ def merge_report(stored: DataFrame, fresh: DataFrame, periods) -> DataFrame:
     new = padded_fresh_rows(fresh, periods)
     s = stored.alias("s")
     n = new.alias("n")
-    on = F.col("s.iso3_code") == F.col("n.iso3_code")
+    on = pad_code("s.iso3_code") == F.col("n.iso3_code")
     matched = s.join(n, on).select(F.col("s.id"), F.col("n.name"), F.col("s.iso3_code"),
                                    *[F.col(f"n.{c}") for c in cells])
     untouched = s.join(n, on, "left_anti").select("id", "name", "iso3_code", *cells)
@@ -71,7 +77,7 @@ def write_exports(rows: DataFrame, folder: str, single_file: bool = False) -> tu
     csv_path = f"{folder}/gdp_report.csv.gz"
     json_path = f"{folder}/gdp_report.json.gz"
     (body.write.mode("overwrite").option("header", True).option("compression", "gzip")
-     .option("nullValue", "").option("emptyValue", '""').option("quoteAll", False)
+     .option("escape", '"').option("nullValue", "").option("emptyValue", '""').option("quoteAll", False)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(csv_path))
     (body.write.mode("overwrite").option("compression", "gzip").option("ignoreNullFields", False)
@@ -98,7 +104,7 @@ def report_drift(stored: DataFrame, fresh: DataFrame, periods=None) -> DataFrame
     periods = period_list(periods)
     new = padded_fresh_rows(fresh, periods).alias("n")
     s = stored.alias("s")
-    joined = s.join(new, F.col("s.iso3_code") == F.col("n.iso3_code"), "full_outer")
+    joined = s.join(new, pad_code("s.iso3_code") == F.col("n.iso3_code"), "full_outer")
     stack = F.explode(F.array(*[
         F.struct(F.lit(p).alias("year"), F.col(f"s.{period_column(p)}").alias("stored_value"),
                  F.col(f"n.{period_column(p)}").alias("fresh_value")) for p in periods])).alias("_c")

@@ -42,9 +42,6 @@ class StarStore:
     def table_name(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def table_path(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
-
     def schemas(self) -> dict:
         return {DIMENSION: COUNTRY_DIM, FACT: GDP_FACT, REPORT: report_schema(self.periods)}
 
@@ -59,13 +56,12 @@ class StarStore:
             if names is not None and name not in names:
                 continue
             if not self.exists(name):
-                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({_ddl(schema)}) "
-                               f"USING parquet LOCATION '{self.table_path(name)}'")
+                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({_ddl(schema)}) USING parquet")
                 created.append(name)
         return created
 
     def drop_tables(self) -> dict:
-        """Drop the three tables if present; returns which existed. Layers and reports stay."""
+        """Drop the three tables with their rows if present; returns which existed. Layers and reports stay."""
         existed = {}
         for name in (DIMENSION, FACT, REPORT):
             existed[name] = self.exists(name)

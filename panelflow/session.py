@@ -65,16 +65,3 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work (JSON parsing) at least one task per core.
-
-    A table stored as a few large row groups scans as a few partitions;
-    those are redistributed round-robin before the heavy step. Inputs that
-    already have enough partitions (any large table) are left as they are,
-    so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -18,17 +18,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import spread
-
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 PAGE_STATUSES = ("ok", "http_error", "empty", "malformed", "api_error", "no_page_count")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``_v`` (the body as VARIANT, null when not JSON) and derived probes."""
-    v = F.try_parse_json(F.col("body"))
-    return pages.withColumn("_v", v)
+    """Add ``_v``: the body as VARIANT, null when it is not JSON.
+
+    The parser ignores what follows a value. So the body is parsed as the first
+    of two elements, and text after it makes the second one go missing.
+    """
+    pair = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',"end"]'))), "$", "array<variant>")
+    return pages.withColumn("_v", F.when(F.size(pair) == 2, pair[0]))
 
 
 def _class_columns() -> list:
@@ -66,7 +68,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     Identical repeated page rows are copies; they are classified first (a
     narrow step) and the small classified rows are then de-duplicated.
     """
-    parsed = parse_pages(spread(pages.select("fetch_id", "page", "status", "body")))
+    parsed = parse_pages(pages.select("fetch_id", "page", "status", "body"))
     return (parsed.select("fetch_id", "page", *_class_columns())
             .dropDuplicates(["fetch_id", "page"]))
 
@@ -117,23 +119,26 @@ def page_cutoff(classes: DataFrame) -> DataFrame:
         F.when(F.col("pages_announced").isNull(), F.lit(False)).otherwise(changed).alias("count_changed"))
 
 
-def kept_pages(pages: DataFrame, cutoff: DataFrame) -> DataFrame:
-    """Raw page rows (one per ``(fetch_id, page)``) that the paging loop keeps, for non-failed requests."""
+def kept_only(records: DataFrame, cutoff: DataFrame) -> DataFrame:
+    """Of records of any pages, those that the paging loop keeps, for non-failed requests, each once.
+
+    Repeated page rows are copies, so their records are dropped by position.
+    """
     keep = cutoff.where(~F.col("failed") & (F.col("pages_kept") > 0)).select("fetch_id", "pages_kept")
-    return (pages.select("fetch_id", "page", "body")
-            .join(keep, "fetch_id")
+    return (records.join(keep, "fetch_id")
             .where((F.col("page") >= 1) & (F.col("page") <= F.col("pages_kept")))
-            .dropDuplicates(["fetch_id", "page"])
+            .dropDuplicates(["fetch_id", "page", "pos"])
             .drop("pages_kept"))
 
 
-def unnest_records(kept: DataFrame) -> DataFrame:
-    """One row per element of each kept page's record list, with the fields later steps read.
+def unnest_records(pages: DataFrame) -> DataFrame:
+    """One row per element of each page's record list, with the fields later steps read.
 
+    This comes before any join, so that no body is ever sorted or shuffled.
     Also returns ``_rec`` (the record as VARIANT) for fault checks.
     """
     recs = F.try_variant_get(F.try_parse_json(F.col("body")), "$[1]", "array<variant>")
-    exploded = spread(kept).select("fetch_id", "page", F.posexplode(recs).alias("pos", "_rec"))
+    exploded = pages.select("fetch_id", "page", F.posexplode(recs).alias("pos", "_rec"))
     r = F.col("_rec")
     return exploded.select(
         "fetch_id", "page", F.col("pos").cast("int").alias("pos"),
@@ -156,7 +161,8 @@ def page_records(fetch_log: DataFrame, pages: DataFrame) -> DataFrame:
     """Records of every kept page of every non-failed request, with the request's run date."""
     classes = classify_pages(pages)
     cutoff = page_cutoff(classes)
-    recs = unnest_records(kept_pages(pages, cutoff))
+    recs = kept_only(unnest_records(pages).select(
+        "fetch_id", "page", "pos", "indicator_id", "country_name", "countryiso3code", "date", "value"), cutoff)
     runs = fetch_log.select("fetch_id", "run_date")
     return recs.join(runs, "fetch_id", "left").select(
         "fetch_id", "run_date", "page", "pos", "indicator_id", "country_name",
@@ -183,14 +189,15 @@ def raw_record_faults(pages: DataFrame, expected_keys) -> DataFrame:
     """Records of kept pages with a missing value key, a null country or unexpected keys."""
     classes = classify_pages(pages)
     cutoff = page_cutoff(classes)
-    recs = unnest_records(kept_pages(pages, cutoff))
+    recs = unnest_records(pages)
     keys = F.coalesce(F.col("_keys"), F.array().cast("array<string>"))
     allowed = F.array(*[F.lit(k) for k in expected_keys])
     faults = F.array_compact(F.array(
         F.when(~F.array_contains(keys, "value"), F.lit("no_value_key")),
         F.when(~F.array_contains(keys, "country") | F.col("_country_null"), F.lit("null_country")),
         F.when(F.size(F.array_except(keys, allowed)) > 0, F.lit("extra_key"))))
-    return recs.select("fetch_id", "page", "pos", F.explode(faults).alias("fault"))
+    found = recs.select("fetch_id", "page", "pos", faults.alias("_faults")).where(F.size("_faults") > 0)
+    return kept_only(found, cutoff).select("fetch_id", "page", "pos", F.explode("_faults").alias("fault"))
 
 
 # DuckDB statements stating the same results. The cutoff is stated as an

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -33,9 +34,14 @@ def write_batch(df: DataFrame, path: str, batch_id, partition_by=None) -> None:
     w.parquet(f"{path}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All micro-batch outputs written by :func:`write_batch` (empty when none exist yet)."""
+def read_batches(spark: SparkSession, path: str, schema: T.StructType, but: int | None = None) -> DataFrame:
+    """All micro-batch outputs written by :func:`write_batch` (empty when none exist yet).
+
+    ``but`` leaves out one batch: a replayed batch must not see what its first attempt wrote.
+    """
+    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     try:
-        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/batch=*")
-    except Exception:  # nothing written yet
+        rows = spark.read.schema(with_batch).option("basePath", path).parquet(f"{path}/batch=*")
+    except AnalysisException:  # nothing written yet
         return spark.createDataFrame([], schema)
+    return (rows if but is None else rows.where(rows["batch"] != but)).drop("batch")

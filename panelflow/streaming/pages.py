@@ -6,11 +6,9 @@ decided once its walk ends at a terminal page or at a non-ok page; only then
 are its kept records emitted (or nothing, if it failed), so no record is
 emitted that a later page could exclude. A walk blocked by an absent page
 waits until the input is finished (:func:`close_pending`) and is then
-closed as ``missing``. Optionally (``grace``), a request from which no page
-has arrived for that long in fetch time is closed early; that trades
-exactness for latency when pages can arrive far out of fetch order, so it
-is off by default. Decisions and emitted records are written per batch
-id, so a replayed batch rewrites its own output.
+closed as ``missing``. Decisions and emitted records are written per batch
+id, and a batch heeds the decisions of other batches only, so a replayed
+batch rewrites its own output.
 """
 
 from __future__ import annotations
@@ -23,6 +21,7 @@ from ..sources import pages as pg
 from ..sources.tables import API_PAGES
 from .common import read_batches, run_to_completion, table_stream, write_batch
 
+FIRST_CLOSE = 10**9
 DECIDED_SCHEMA = T.StructType([T.StructField("fetch_id", T.LongType())])
 
 
@@ -36,10 +35,10 @@ def _emit(spark, root: str, fetch_log: DataFrame, fetch_ids: DataFrame, batch_id
     raw = read_batches(spark, p["raw"], API_PAGES)
     pages = raw.join(fetch_ids, "fetch_id", "left_semi")
     cutoff = pg.page_cutoff(pg.classify_pages(pages))
-    decided_before = read_batches(spark, p["decided"], DECIDED_SCHEMA)
+    decided_before = read_batches(spark, p["decided"], DECIDED_SCHEMA, but=batch_id)
     final = cutoff if close_missing else cutoff.where(F.col("end_reason") != "missing")
     final = final.join(decided_before, "fetch_id", "left_anti")
-    recs = pg.unnest_records(pg.kept_pages(pages, final))
+    recs = pg.kept_only(pg.unnest_records(pages), final)
     out = recs.join(fetch_log.select("fetch_id", "run_date"), "fetch_id", "left").select(
         "fetch_id", "run_date", "page", "pos", "indicator_id", "country_name",
         "countryiso3code", "date", "value")
@@ -48,7 +47,7 @@ def _emit(spark, root: str, fetch_log: DataFrame, fetch_ids: DataFrame, batch_id
 
 
 def page_stream_landing(spark: SparkSession, pages_path: str, fetch_log: DataFrame, root: str,
-                        checkpoint: str, grace: str | None = None, available_now: bool = True,
+                        checkpoint: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None):
     stream = table_stream(spark, pages_path, API_PAGES, max_files_per_trigger)
     p = _paths(root)
@@ -57,25 +56,21 @@ def page_stream_landing(spark: SparkSession, pages_path: str, fetch_log: DataFra
         write_batch(batch, p["raw"], batch_id)
         touched = batch.select("fetch_id").distinct()
         _emit(spark, root, fetch_log, touched, batch_id, close_missing=False)
-        if grace is None:
-            return
-        # Requests silent for longer than the grace period are closed as they stand.
-        raw = read_batches(spark, p["raw"], API_PAGES)
-        latest = raw.agg(F.max("fetched_at")).first()[0]
-        idle = (raw.groupBy("fetch_id").agg(F.max("fetched_at").alias("_last"))
-                .where(F.col("_last") < F.lit(latest) - F.expr(f"INTERVAL {grace}"))
-                .select("fetch_id"))
-        _emit(spark, root, fetch_log, idle, -batch_id - 1, close_missing=True)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return run_to_completion(writer, available_now)
 
 
 def close_pending(spark: SparkSession, root: str, fetch_log: DataFrame) -> None:
-    """Close every undecided request as it stands (end of the input)."""
+    """Close every undecided request as it stands (end of the input).
+
+    Each call has a batch id of its own, after those of the stream. A call that was stopped is done over under its id.
+    """
     p = _paths(root)
     raw = read_batches(spark, p["raw"], API_PAGES)
-    _emit(spark, root, fetch_log, raw.select("fetch_id").distinct(), 10**9, close_missing=True)
+    closes = spark.read.schema("fetch_id long, batch long").option("basePath", p["decided"]).parquet(p["decided"])
+    last = closes.where(F.col("batch") >= FIRST_CLOSE).agg(F.max("batch")).first()[0]
+    _emit(spark, root, fetch_log, raw.select("fetch_id").distinct(), FIRST_CLOSE if last is None else last + 1, close_missing=True)
 
 
 def read_landed(spark: SparkSession, root: str) -> DataFrame:

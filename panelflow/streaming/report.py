@@ -10,6 +10,7 @@ derives them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +20,21 @@ from ..sources.tables import GDP_FACT
 from .common import run_to_completion, table_stream
 
 
-def _latest_version(spark: SparkSession, path: str):
+def _latest_version(spark: SparkSession, path: str, before: int | None = None):
+    """The newest snapshot's version; with ``before``, the newest of an earlier batch, which a replayed one starts from."""
     try:
         versions = spark.read.parquet(f"{path}/_versions")
-    except Exception:  # no snapshot yet
+    except AnalysisException:  # no snapshot yet
         return None
-    row = versions.agg(F.max("version")).first()
-    return row[0]
+    if before is not None:
+        versions = versions.where(F.col("version") < before)
+    return versions.agg(F.max("version")).first()[0]
+
+
+def publish_version(snapshot: DataFrame, path: str, version: int) -> None:
+    """Write a snapshot, and list its version once it is complete."""
+    snapshot.write.mode("overwrite").parquet(f"{path}/v={version}")
+    snapshot.sparkSession.createDataFrame([(version,)], "version long").write.mode("append").parquet(f"{path}/_versions")
 
 
 def streaming_report_refresh(spark: SparkSession, fact_path: str, dim: DataFrame, out_path: str,
@@ -37,15 +46,13 @@ def streaming_report_refresh(spark: SparkSession, fact_path: str, dim: DataFrame
     sums = entity_period_sums(known, periods)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        current = _latest_version(spark, out_path)
+        current = _latest_version(spark, out_path, before=batch_id)
         if current is not None:
             old = spark.read.parquet(f"{out_path}/v={current}")
             merged = old.join(batch.select("country_id"), "country_id", "left_anti").unionByName(batch)
         else:
             merged = batch
-        merged.write.mode("overwrite").parquet(f"{out_path}/v={batch_id}")
-        spark.createDataFrame([(batch_id,)], "version long").write.mode("append") \
-            .parquet(f"{out_path}/_versions")
+        publish_version(merged, out_path, batch_id)
 
     writer = (sums.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))

@@ -1,14 +1,15 @@
 """Continuous star load: landed headline records loaded batch by batch in run-date order.
 
-Micro-batches land the indicator's rows; a run date is sealed once the
-newest landing time seen is at least ``lateness`` past the end of that
-date (rows of a request can land days late), or when the input is finished
-(:func:`load_sealed` with ``everything=True``). Sealed, not yet loaded
-requests are loaded in ``(run_date, fetch_id)`` order with the batch load
-(:func:`panelflow.plans.daily.execute_load`), under a run key per
-micro-batch so a replayed or stopped batch resumes its staged plan. A
-request whose rows arrive over several micro-batches is still one batch,
-because it is only loaded once its run date is sealed.
+Micro-batches only land the indicator's rows. Rows of a request can land
+days late, so the caller says when run dates are complete: :func:`load_landed`
+then loads their requests in ``(run_date, fetch_id)`` order with the batch load
+(:func:`panelflow.plans.daily.execute_load`). A request whose rows arrived over
+several micro-batches is thus one batch. A row for a request that is already
+loaded stops the stream with an error.
+
+Loads are numbered. Each stores which requests it takes before it stages its
+plan, and these count as loaded once the run log has it as done. A stopped
+load keeps its number, so the next call finishes it first.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from ..config import HEADLINE_INDICATOR
 from ..operators.records import flat_records
-from ..plans.daily import execute_load
+from ..plans.daily import PhaseHook, RunLog, execute_load
 from ..plans.load import SKIP, load_rows, plan_load
 from ..plans.store import DIMENSION, FACT, StarStore
 from ..sources.tables import BRONZE_RECORDS
@@ -41,33 +42,36 @@ def _paths(store: StarStore) -> dict:
     return {"landed": f"{base}/landed", "loaded": f"{base}/loaded"}
 
 
-def load_sealed(store: StarStore, run_key: str, lateness_days: int = 10, everything: bool = False,
-                indicator: str = HEADLINE_INDICATOR, mode: str = SKIP) -> None:
-    spark = store.spark
+def _loads(store: StarStore) -> list[str]:
+    """The finished attempts of the stream's loads, as paths below the runs folder; one for each load."""
+    done = RunLog(store).finished("stream-")
+    return [f"{row.run_key}/{row.attempt}" for row in done.collect()]
+
+
+def load_landed(store: StarStore, through=None, indicator: str = HEADLINE_INDICATOR, mode: str = SKIP,
+                on_phase: PhaseHook | None = None) -> None:
+    """Load all landed requests that are not loaded yet, of run dates up to ``through`` (by default all)."""
     p = _paths(store)
-    landed = read_batches(spark, p["landed"], LANDED_SCHEMA)
-    loaded = read_batches(spark, p["loaded"], LOADED_SCHEMA)
-    pending = landed.join(loaded, ["run_date", "fetch_id"], "left_anti")
-    if not everything:
-        newest = landed.agg(F.max("landed_at")).first()[0]
-        if newest is None:
+    while True:
+        number = len(_loads(store))
+        run_key = f"stream-{number}"
+        landed = read_batches(store.spark, p["landed"], LANDED_SCHEMA)
+        loaded = read_batches(store.spark, p["loaded"], LOADED_SCHEMA, but=number)
+        pending = landed.join(loaded, ["run_date", "fetch_id"], "left_anti")
+        if through is not None:
+            pending = pending.where(F.col("run_date") <= F.lit(str(through)).cast("date"))
+        if RunLog(store).unfinished_attempt(run_key) is None and pending.isEmpty():
             return
-        sealed_before = F.date_sub(F.to_date(F.lit(newest)), lateness_days)
-        pending = pending.where(F.col("run_date") < sealed_before)
-    if pending.limit(1).count() == 0:
-        return
-    rows = load_rows(pending, indicator)
 
-    def plan():
-        return plan_load(rows, store.read(DIMENSION), store.read(FACT), mode)
+        def plan():
+            write_batch(pending.select("run_date", "fetch_id").distinct(), p["loaded"], number)
+            return plan_load(load_rows(pending, indicator), store.read(DIMENSION), store.read(FACT), mode)
 
-    execute_load(store, run_key, plan)
-    decided = pending.select("run_date", "fetch_id").distinct()
-    write_batch(decided, p["loaded"], run_key)
+        execute_load(store, run_key, plan, on_phase)
 
 
 def streaming_star_load(store: StarStore, bronze_path: str, checkpoint: str,
-                        indicator: str = HEADLINE_INDICATOR, lateness_days: int = 10,
+                        indicator: str = HEADLINE_INDICATOR,
                         available_now: bool = True, max_files_per_trigger: int | None = None):
     spark = store.spark
     store.create_tables()
@@ -76,15 +80,25 @@ def streaming_star_load(store: StarStore, bronze_path: str, checkpoint: str,
     stream = stream.where(F.col("indicator_id") == F.lit(indicator))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*[f.name for f in LANDED_SCHEMA.fields]), p["landed"], batch_id)
-        load_sealed(store, f"stream-{batch_id}", lateness_days, False, indicator)
+        place = ["fetch_id", "page", "pos"]
+        rows = batch.select(*[f.name for f in LANDED_SCHEMA.fields])
+        loaded = read_batches(spark, p["loaded"], LOADED_SCHEMA, but=len(_loads(store)))
+        late = rows.join(loaded, ["run_date", "fetch_id"], "left_semi")
+        # A replayed batch may hold rows that were landed, and loaded, before it was stopped.
+        new = late.join(read_batches(spark, p["landed"], LANDED_SCHEMA).select(*place), place, "left_anti")
+        if (row := new.first()) is not None:
+            raise ValueError(f"a row arrived for request {row.fetch_id} of {row.run_date}, which is loaded already")
+        write_batch(rows, p["landed"], batch_id)
 
     writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    query = run_to_completion(writer, available_now)
-    return query
+    return run_to_completion(writer, available_now)
 
 
 def loaded_facts(store: StarStore) -> DataFrame:
-    """Every fact the stream loaded, with its run date, from the staged plans."""
-    facts = store.spark.read.parquet(store.run_path("stream-*", "*", "facts"))
-    return facts.select("run_date", "fact_id", "fetch_id", "country_id", "iso3_code", "name", "year", "value")
+    """Every fact the stream loaded, with its run date, from the staged plans of finished loads."""
+    columns = ["run_date", "fact_id", "fetch_id", "country_id", "iso3_code", "name", "year", "value"]
+    paths = [store.run_path(load, "facts") for load in _loads(store)]
+    if not paths:
+        kinds = "run_date date, fact_id long, fetch_id long, country_id long, iso3_code string, name string, year int, value double"
+        return store.spark.createDataFrame([], kinds)
+    return store.spark.read.parquet(*paths).select(*columns)

@@ -6,14 +6,14 @@ import re
 
 import pandas as pd
 
-_YEAR = re.compile(r"^[+-]?[0-9]+$")
+_YEAR = re.compile(r"[+-]?[0-9]+")
 
 
 def load_year(text):
     if text is None:
         return None
     t = text.strip(" ")
-    if not _YEAR.match(t):
+    if not _YEAR.fullmatch(t):
         return None
     v = int(t)
     return v if -2**31 <= v < 2**31 else None
