@@ -91,6 +91,10 @@ def late_landings(spark, folder):
     return landing.late_landings(_records(spark, folder))
 
 
+def landing_lateness_profile(spark, folder):
+    return landing.landing_lateness_profile(_records(spark, folder))
+
+
 def duplicate_deliveries(spark, folder):
     return landing.duplicate_deliveries(read_table(spark, folder, "api_pages"),
                                         read_table(spark, folder, "bronze_records"))
@@ -330,6 +334,12 @@ def etl_then_report(spark, folder, run_date=None):
     return report(store, run_date).table
 
 
+def strict_extract_run(spark, folder):
+    from .plans.extract import strict_extract_run as run
+    store = _store(spark, folder, "strict_extract", seed=False)
+    return run(store, read_table(spark, folder, "fetch_log"), read_table(spark, folder, "api_pages"))
+
+
 def report_export(spark, folder, run_date=None):
     from .plans.report import export_rows, write_exports
     from .session import materialize

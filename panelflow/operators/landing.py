@@ -7,7 +7,7 @@ are taken over that much smaller result instead of expanding every record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import HEADLINE_INDICATOR
@@ -46,6 +46,34 @@ def late_landings(records: DataFrame) -> DataFrame:
                     "records"))
 
 
+def landing_lateness_profile(records: DataFrame) -> DataFrame:
+    """Per indicator, how many requests finished landing how many days after their run date.
+
+    ``share_within`` is the share of the indicator's requests with that many days or fewer.
+    """
+    landings = records.groupBy("indicator_id", "run_date", "fetch_id").agg(F.max("landed_at").alias("landed_at"))
+    days = F.date_diff(F.to_date("landed_at"), "run_date").alias("days_late")
+    requests = landings.groupBy("indicator_id", days).agg(F.count(F.lit(1)).alias("requests"))
+    # One row per indicator and day: the windows are small at any scale.
+    of_indicator = Window.partitionBy("indicator_id")
+    so_far = F.sum("requests").over(of_indicator.orderBy("days_late"))
+    return requests.withColumn("share_within", so_far / F.sum("requests").over(of_indicator))
+
+
+LANDING_LATENESS_PROFILE_SQL = """
+WITH landings AS (
+  SELECT indicator.id AS indicator_id, run_date, fetch_id, max(landed_at) AS landed_at
+  FROM bronze_records GROUP BY ALL),
+days AS (
+  SELECT indicator_id, date_diff('day', run_date, landed_at::DATE)::INTEGER AS days_late, count(*) AS requests
+  FROM landings GROUP BY ALL)
+SELECT a.indicator_id, a.days_late, any_value(a.requests) AS requests,
+       (sum(b.requests) FILTER (b.days_late <= a.days_late) / sum(b.requests))::DOUBLE AS share_within
+FROM days a JOIN days b ON a.indicator_id IS NOT DISTINCT FROM b.indicator_id
+GROUP BY a.indicator_id, a.days_late
+"""
+
+
 def duplicate_deliveries(pages: DataFrame, bronze: DataFrame) -> DataFrame:
     """Pages delivered (raw pages) or landed (bronze positions) more than once."""
     raw = (pages.groupBy("fetch_id", "page").agg(F.count(F.lit(1)).alias("copies"))

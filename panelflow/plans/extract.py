@@ -81,3 +81,28 @@ def extract_run(store: StarStore, fetch_log: DataFrame, api_pages: DataFrame, ru
                          page_classes=classes.drop("total"),
                          cutoff=cutoff.select("fetch_id", "pages_kept", "end_reason", "failed"),
                          failed=failed, path=path)
+
+
+def strict_extract_run(store: StarStore, fetch_log: DataFrame, api_pages: DataFrame) -> DataFrame:
+    """Land only requests whose pages all arrived sound, over every run date; a bad or absent page fails the whole request.
+
+    Requests for the same run date, indicator and codes are attempts at one
+    task, of which the last sound one stands. Besides the records, two lists are
+    written: failed requests with the page and the reason, and tasks without a
+    sound attempt, which are to be fetched again.
+    """
+    cutoff = materialize(pg.page_cutoff(pg.classify_pages(api_pages)))
+    task = ["run_date", "indicator_id", "entity_codes"]
+    attempts = fetch_log.join(cutoff.select("fetch_id", "pages_kept", "end_reason"), "fetch_id")
+    sound = F.col("end_reason") == "complete"
+    latest = F.max_by("fetch_id", F.when(sound, F.struct("requested_at", "fetch_id")))
+    tasks = materialize(attempts.groupBy(*task).agg(latest.alias("fetch_id")))
+    failed = attempts.where(~sound).select("run_date", "fetch_id", (F.col("pages_kept") + 1).alias("page"), "end_reason")
+    failed.write.mode("overwrite").parquet(store.layer_path("strict_failed_requests"))
+    tasks.where("fetch_id IS NULL").select(*task).write.mode("overwrite").parquet(store.layer_path("strict_missing_tasks"))
+
+    standing = tasks.where("fetch_id IS NOT NULL").select("fetch_id", "run_date")
+    records = pg.unnest_records(api_pages).select(*[c for c in EXTRACT_COLUMNS if c != "run_date"])
+    landed = pg.kept_only(records, cutoff).join(standing, "fetch_id").select(*EXTRACT_COLUMNS)
+    landed.write.mode("overwrite").partitionBy("run_date").parquet(store.layer_path("strict_bronze"))
+    return store.read_layer("strict_bronze", landed.schema).select(*EXTRACT_COLUMNS)

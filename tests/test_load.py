@@ -1,5 +1,6 @@
 """Loads against a record-by-record walk of the same rules, and resume/rerun behaviour."""
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -7,6 +8,7 @@ import pytest
 
 from panelflow import jobs
 from panelflow.operators.records import flat_records
+from panelflow.plans import load
 from panelflow.plans.daily import backfill_runs, etl_run, load_run
 from panelflow.sources.tables import read_table
 from tests.brute import sequential_load
@@ -104,3 +106,34 @@ def test_rerun_replaces_partitions_and_loads_only_null_codes(spark):
     bronze_2 = sorted(spark.read.parquet(store.partition_path("bronze", day)).collect())
     assert bronze_1 == bronze_2
     assert all(r["iso3_code"] is None for r in second.collect())
+
+
+def _requests(spark, rows):
+    """(fetch_id, code, name, year) as landed rows of one run date."""
+    data = [(dt.date(2026, 11, 1), f, 1, i, code, name, year, 1.0) for i, (f, code, name, year) in enumerate(rows)]
+    return spark.createDataFrame(data, "run_date date, fetch_id long, page int, pos int, countryiso3code string, "
+                                       "country_name string, date string, value double")
+
+
+def test_a_bad_code_in_many_requests_takes_no_more_rounds(spark, monkeypatch):
+    real, calls = load.materialize, []
+    monkeypatch.setattr(load, "materialize", lambda df: calls.append(1) or real(df))
+    dim = spark.createDataFrame([], "id long, name string, iso3_code string")
+    taken = []
+    for requests in (2, 50):
+        calls.clear()
+        pairs = load.batch_pairs(_requests(spark, [(f, "BAD", "n", "2019x") for f in range(requests)] + [(99, "BAD", "n", "2019"), (100, "BAD", "n", "x")]), dim)
+        decided = {r.fetch_id: r.accepted for r in load.decide_batches(pairs).collect()}
+        assert decided == dict.fromkeys(range(requests), False) | {99: True, 100: True}
+        taken.append(len(calls))
+    assert taken[0] == taken[1]
+
+
+def test_rejections_by_code_name_and_year(spark):
+    rows = [(1, "LONG", "n", "2019"), (2, "AAA", "n" * 256, "2019"), (3, "BBB", "n", "2019\n"), (4, "CCC", "n", " 2019 "),
+            (5, "CCC", "n", "bad"), (5, "DDD", "n", "bad")]
+    dim = spark.createDataFrame([], "id long, name string, iso3_code string")
+    fact = spark.createDataFrame([], "id long, country_id long, year int, value double")
+    plan = load.plan_load(_requests(spark, rows), dim, fact)
+    found = {r.fetch_id: (r.bad_year, r.long_code, r.long_name) for r in plan.rejected.collect()}
+    assert found == {1: (0, 1, 0), 2: (0, 0, 1), 3: (1, 0, 0), 5: (1, 0, 0)}

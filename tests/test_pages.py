@@ -2,7 +2,9 @@
 
 import json
 
+from panelflow import jobs
 from panelflow.sources.pages import classify_pages, page_cutoff, page_records
+from tests.conftest import scale
 
 R = {"indicator": {"id": "X", "value": "x"}, "country": {"id": "A", "value": "Alpha"},
      "countryiso3code": "ALP", "date": "2020", "value": 1.5, "unit": "", "obs_status": "", "decimal": 0}
@@ -91,3 +93,20 @@ def test_page_records_keep_order_types_and_copies(spark):
     assert rows[1]["value"] == 2.5e9
     assert rows[2]["value"] is None
     assert rows[3]["country_name"] is None and rows[3]["countryiso3code"] == "ALP"
+
+
+def test_text_after_the_json_is_no_json(spark):
+    good = '[{"pages":1},[]]'
+    rows = [(i, 1, 200, body) for i, body in enumerate([good, good + " <html>", good + " ", good + "]", "[] []"])]
+    got = classify_pages(spark.createDataFrame(rows, "fetch_id long, page int, status int, body string"))
+    assert [r.page_status for r in got.orderBy("fetch_id").collect()] == ["ok", "malformed", "ok", "malformed", "malformed"]
+
+
+def test_strict_extraction_lands_whole_requests_only(spark):
+    folder = scale("sf0.01")
+    strict = jobs.strict_extract_run(spark, folder).collect()
+    loose = set(jobs.page_records(spark, folder).collect())
+    complete = {r.fetch_id for r in jobs.page_cutoff(spark, folder).collect() if r.end_reason == "complete"}
+    assert strict and set(strict) <= loose and {r.fetch_id for r in strict} <= complete
+    landed = {r.fetch_id for r in strict}
+    assert len(strict) == sum(r.fetch_id in landed for r in loose)

@@ -35,3 +35,12 @@ def test_nested_columns_are_pruned(spark):
 def test_no_python_in_plan(spark, name):
     plan = _plan(getattr(jobs, name)(spark, scale("sf0.01")))
     assert not any(node in plan for node in PYTHON_NODES), plan
+
+
+def test_page_bodies_are_neither_sorted_nor_shuffled(spark):
+    tracker = spark.sparkContext.statusTracker()
+    before = len(tracker.getJobIdsForGroup(None))
+    plan = _plan(jobs.page_records(spark, scale("sf0.01")))
+    assert len(tracker.getJobIdsForGroup(None)) == before
+    moved = [line for line in plan.splitlines() if "Exchange" in line or "Sort " in line or "Aggregate" in line]
+    assert moved and not any("body" in line for line in moved), plan

@@ -1,6 +1,9 @@
 """Load two small batches into empty tables, then report: ids, upsert, export order and files."""
 
+import csv
 import datetime as dt
+import glob
+import gzip
 import tempfile
 import uuid
 
@@ -8,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelflow.plans.daily import load_run
-from panelflow.plans.report import report_run
+from panelflow.plans.report import merge_report, report_run, write_exports
 from panelflow.plans.store import StarStore
 
 IND = "XP.OUT.MKTP.CU"
@@ -108,3 +111,30 @@ def test_stale_report_rows_stay_and_nulls_overwrite(spark, store):
     ids = {r["iso3_code"]: r["id"] for r in res.table.collect()}
     assert ids == {"OLD": 10, "ALP": 11}
     assert [r["iso3_code"] for r in res.export.collect()] == ["ALP"]
+
+
+def test_dropped_tables_lose_their_rows(spark, store):
+    load_run(store, _records(spark, BATCH_1, "2026-11-01", 1), "2026-11-01", IND)
+    report_run(store, "2026-11-01")
+    store.drop_tables()
+    store.create_tables()
+    assert [store.read(name).count() for name in ("country_dim", "gdp_fact", "pivot_gdp_report")] == [0, 0, 0]
+
+
+def test_codes_equal_after_padding_share_one_report_row(spark):
+    cells = [1.0] * 5
+    fresh = spark.createDataFrame([(5, "late", "AB ", *cells), (3, "early", "AB", *cells), (8, "x", None, *cells), (9, "y", None, *cells)],
+                                  "id long, name string, iso3_code string, " + ", ".join(f"`{y}` double" for y in range(2019, 2024)))
+    stored = spark.createDataFrame([(7, "old", "AB", *[None] * 5)], "id long, name string, iso3_code string, "
+                                   + ", ".join(f"y{y} decimal(38,18)" for y in range(2019, 2024)))
+    rows = merge_report(stored, fresh, list(range(2019, 2024))).collect()
+    assert sorted((r.id, r.name) for r in rows) == [(7, "early"), (8, "y"), (9, "x")]
+
+
+def test_csv_is_read_back_by_other_tools(spark):
+    rows = spark.createDataFrame([(1, 'The "Old", Rep.', "OLD", 1.5), (2, None, "NEW", None)],
+                                 "position int, name string, iso3_code string, `2019` double")
+    path, _ = write_exports(rows, tempfile.mkdtemp(prefix="run-", dir="/tmp"), single_file=True)
+    file, = glob.glob(f"{path}/*.csv.gz")
+    with gzip.open(file, "rt", encoding="utf-8", newline="") as lines:
+        assert list(csv.reader(lines)) == [["name", "iso3_code", "2019"], ['The "Old", Rep.', "OLD", "1.5"], ["", "NEW", ""]]
