@@ -110,8 +110,29 @@ class PieceTransducer:
         return [self.bytes.get(byte, self.unknown) for byte in piece.encode("utf-8", "replace")] if self.bytes else [self.unknown]
 
     def encode_part(self, part: str) -> list[int]:
-        cuts = [0, *(i for i in range(1, len(part)) if part[i - 1:i + 1] not in self.neighbours), len(part)]
-        return [i for a, b in zip(cuts, cuts[1:]) for i in self.shortest_path(part[a:b])]
+        """The ids of a part between blanks; short parts are remembered, and so are what they are made of."""
+        known = self.known_parts.get(part)
+        if known is None:
+            cut = next((i for i in range(1, len(part)) if part[i - 1:i + 1] not in self.neighbours), None)
+            if cut is None:
+                known = self.shortest_path(part)
+            else:
+                known = []
+                for start, end in self.unbroken(part, cut):
+                    known += self.encode_part(part[start:end])
+            if len(part) <= 32:
+                if len(self.known_parts) > REMEMBERED:
+                    self.known_parts.clear()
+                self.known_parts[part] = known
+        return known
+
+    def unbroken(self, part: str, first_cut: int) -> Iterator[tuple[int, int]]:
+        start = 0
+        for i in range(first_cut, len(part)):
+            if part[i - 1:i + 1] not in self.neighbours:
+                yield start, i
+                start = i
+        yield start, len(part)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text; an empty one has none."""
@@ -119,14 +140,7 @@ class PieceTransducer:
             return []
         ids: list[int] = []
         for part in self.parts.findall(self.prefix + text.replace(" ", BLANK)):
-            known = self.known_parts.get(part)
-            if known is None:
-                known = self.encode_part(part)
-                if len(part) <= 32:
-                    if len(self.known_parts) > REMEMBERED:
-                        self.known_parts.clear()
-                    self.known_parts[part] = known
-            ids += known
+            ids += self.known_parts.get(part) or self.encode_part(part)
         return ids
 
     def decode(self, ids: list[int]) -> str:
