@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import DEFAULT_DIVISOR, DEFAULT_PERIODS, HEADLINE_INDICATOR, RECORD_KEYS
-from .operators import entities, landing, pivot, quality, vintage
+from .operators import entities, landing, panel, pivot, quality, vintage
 from .operators.records import flat_records
 from .sources import pages as pg
 from .sources.tables import read_table
@@ -172,6 +172,18 @@ def missing_year_estimate(spark, folder):
     return vintage.missing_year_estimate(_records(spark, folder), 2025, 2015, 2024)
 
 
+def filled_panel(spark, folder):
+    return panel.filled_panel(_records(spark, folder))
+
+
+def estimate_backtest(spark, folder):
+    return panel.estimate_backtest(_records(spark, folder))
+
+
+def output_per_resident(spark, folder):
+    return panel.output_per_resident(_records(spark, folder))
+
+
 def approx_value_quantiles(spark, folder):
     return vintage.approx_value_quantiles(_records(spark, folder))
 
@@ -340,18 +352,50 @@ def strict_extract_run(spark, folder):
     return run(store, read_table(spark, folder, "fetch_log"), read_table(spark, folder, "api_pages"))
 
 
-def report_export(spark, folder, run_date=None):
-    from .plans.report import export_rows, write_exports
+def _export_rows(spark, folder):
+    from .plans.report import export_rows
     from .session import materialize
+    return materialize(export_rows(period_pivot(spark, folder), DEFAULT_PERIODS))
+
+
+def report_export(spark, folder, run_date=None):
+    from .plans.report import write_exports
     run_date = run_date or latest_run_date(read_table(spark, folder, "fetch_log"))
-    dim, fact = _star(spark, folder)
-    rows = materialize(export_rows(pivot.period_pivot(dim, fact, DEFAULT_PERIODS, DEFAULT_DIVISOR),
-                                   DEFAULT_PERIODS))
+    rows = _export_rows(spark, folder)
     store = _store(spark, folder, "export", seed=False)
     write_exports(rows, store.report_folder(run_date))
     return rows
 
 
+def report_files_read_back(spark, folder):
+    """The report written as CSV, JSON lines and one JSON array, and read from those files again."""
+    from .plans.report import read_exports, write_exports, write_json_array
+    from .session import new_workspace
+    rows, target = _export_rows(spark, folder), new_workspace(spark, "report_files")
+    return read_exports(spark, *write_exports(rows, target), write_json_array(rows, target), DEFAULT_PERIODS)
+
+
+def refresh_stored_facts(spark, folder):
+    from .plans.upkeep import refresh_stored_facts as run
+    return run(_store(spark, folder, "refresh"), _records(spark, folder))
+
+
+def merge_repeated_entities(spark, folder):
+    """The landed history loaded, then entities stored more than once merged."""
+    from .plans.daily import backfill_runs as load
+    from .plans.upkeep import merge_repeated_entities as run
+    store = _store(spark, folder, "merge")
+    load(store, _records(spark, folder), HEADLINE_INDICATOR)
+    return run(store)
+
+
+def rebuild_from_history(spark, folder):
+    from .plans.upkeep import rebuild_from_history as run
+    log = read_table(spark, folder, "fetch_log")
+    return run(_store(spark, folder, "rebuild"), log, read_table(spark, folder, "api_pages"), _records(spark, folder),
+               latest_run_date(log))
+
+
 def report_drift(spark, folder):
     from .plans.report import report_drift as drift
     dim, fact = _star(spark, folder)

@@ -52,6 +52,15 @@ class ExtractResult:
     path: str
 
 
+def fault_flags(records: DataFrame, *more: str) -> DataFrame:
+    """Unnested records with flags for a missing value key and a missing or null country."""
+    return records.select(
+        "fetch_id", "page", "pos", "indicator_id", "country_name", "countryiso3code", "date", "value",
+        F.coalesce(F.array_contains("_keys", "value"), F.lit(False)).alias("has_value_key"),
+        (F.coalesce(~F.array_contains("_keys", "country"), F.lit(True)) | F.col("_country_null"))
+        .alias("null_country"), *more)
+
+
 def extract_records(fetch_log: DataFrame, api_pages: DataFrame, run_date):
     """Plan the day's records without writing: (records with fault flags, classes, cutoff)."""
     day = F.lit(str(run_date)).cast("date")
@@ -60,12 +69,7 @@ def extract_records(fetch_log: DataFrame, api_pages: DataFrame, run_date):
     classes = materialize(pg.classify_pages(pages))
     cutoff = materialize(pg.page_cutoff(classes))
     recs = pg.kept_only(pg.unnest_records(pages), cutoff)
-    landed = recs.join(requests, "fetch_id").select(
-        "fetch_id", "page", "pos", "indicator_id", "country_name", "countryiso3code", "date", "value",
-        F.coalesce(F.array_contains("_keys", "value"), F.lit(False)).alias("has_value_key"),
-        (F.coalesce(~F.array_contains("_keys", "country"), F.lit(True)) | F.col("_country_null"))
-        .alias("null_country"),
-        "record", "run_date")
+    landed = fault_flags(recs, "record").join(requests, "fetch_id")
     return landed, classes, cutoff
 
 

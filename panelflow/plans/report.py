@@ -85,6 +85,48 @@ def write_exports(rows: DataFrame, folder: str, single_file: bool = False) -> tu
     return csv_path, json_path
 
 
+def write_json_array(rows: DataFrame, folder: str) -> str:
+    """Write the rows, positioned from 1, as one gzip JSON array, an object a line; returns its path.
+
+    The part files joined in name order are the array. Brackets and commas
+    depend on a row's position alone, so parts are written side by side.
+    """
+    path = f"{folder}/gdp_report_array.json.gz"
+    total = rows.count()
+    if total == 0:
+        lines = rows.sparkSession.createDataFrame([("[]",)], "value string")
+    else:
+        record = F.to_json(F.struct(*[c for c in rows.columns if c != "position"]), {"ignoreNullFields": "false"})
+        lines = rows.orderBy("position").select(F.concat(
+            F.when(F.col("position") == 1, "[").otherwise(","), record,
+            F.when(F.col("position") == total, "]").otherwise("")).alias("value"))
+    lines.write.mode("overwrite").option("compression", "gzip").text(path)
+    return path
+
+
+def _positioned(rows: DataFrame, columns) -> DataFrame:
+    """Number rows read from compressed files by file name and place; such a file is never split between tasks."""
+    placed = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.monotonically_increasing_id().alias("_place"))
+    return assign_ordered_ids(placed, ["_file", "_place"], 0, "position").select(
+        F.col("position").cast("int"), *columns)
+
+
+def read_exports(spark, csv_path: str, json_path: str, array_path: str, periods=None) -> DataFrame:
+    """The rows of the written report files with their format and place. Empty text in CSV is read as null."""
+    cells = [f"`{p}` double" for p in period_list(periods)]
+    schema = ", ".join(["name string", "iso3_code string", *cells])
+    columns = ["name", "iso3_code", *[str(p) for p in period_list(periods)]]
+    from_csv = (spark.read.schema(schema).option("header", True).option("multiLine", True).option("escape", '"')
+                .option("nullValue", "").option("emptyValue", "").csv(csv_path))
+    from_json = spark.read.schema(schema).json(json_path)
+    record = F.regexp_extract("value", r"(?s)^[\[,](\{.*\})\]?$", 1)
+    from_array = (spark.read.text(array_path).where("value <> '[]'")
+                  .select("_metadata", F.from_json(record, schema).alias("_row")).select("_metadata", "_row.*"))
+    read = {"csv": from_csv, "json": from_json, "json_array": from_array}
+    parts = [_positioned(rows, columns).select(F.lit(name).alias("format"), "*") for name, rows in read.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def report_run(store: StarStore, run_date, periods=None, divisor: float = DEFAULT_DIVISOR,
                single_file: bool = False) -> ReportResult:
     """Rebuild the pivot, upsert the report table (replaced only once the merge is complete)

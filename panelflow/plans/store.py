@@ -13,6 +13,7 @@ Tables are registered in database ``database`` so SQL users can query them.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -141,6 +142,10 @@ class StarStore:
     def run_path(self, *parts: str) -> str:
         return "/".join([self.root, "runs", *parts])
 
+    def new_run_path(self, job: str, *parts: str) -> str:
+        """A folder that no earlier run of ``job`` has used."""
+        return self.run_path(f"{job}-{uuid.uuid4().hex[:12]}", *parts)
+
 
 def _date(value) -> dt.date:
     if isinstance(value, dt.datetime):
