@@ -183,7 +183,8 @@ def train_model(classed: DataFrame, words: Vocabulary) -> LogBilinear:
 
     class_tokens = words.class_tokens
     triples = classed.select("classes").mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
-    means = (triples.repartition(TRAINERS, "triple").mapInArrow(fit, "at long, value double")
+    # Any even share will do, so triples are dealt in turn: every trainer costs the same, whatever the number of partitions.
+    means = (triples.repartition(TRAINERS).mapInArrow(fit, "at long, value double")
              .groupBy("at").agg(F.avg("value")).collect())
     model = LogBilinear(class_tokens)
     values = np.concatenate([part.ravel() for part in model.parts])
