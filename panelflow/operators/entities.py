@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import HEADLINE_INDICATOR
-from .records import RECENCY, latest_rows
+from .records import RECENCY
 
 
 def headline_rows(records: DataFrame, indicator: str = HEADLINE_INDICATOR) -> DataFrame:
@@ -38,18 +38,14 @@ def _named(records: DataFrame) -> DataFrame:
 
 def name_history(records: DataFrame) -> DataFrame:
     """Per code and name: the run dates it was used on, and whether it is the code's latest name."""
-    named = _named(records)
-    spans = (named.select("countryiso3code", "country_name", "run_date").distinct()
-             .groupBy("countryiso3code", "country_name")
-             .agg(F.min("run_date").alias("first_run_date"),
-                  F.max("run_date").alias("last_run_date"),
-                  F.count(F.lit(1)).alias("run_dates")))
-    latest = latest_rows(named, ["countryiso3code"], ["country_name"]) \
-        .withColumnRenamed("country_name", "_latest")
-    return (spans.join(latest, "countryiso3code")
-            .select(F.col("countryiso3code").alias("iso3_code"), F.col("country_name").alias("name"),
-                    "first_run_date", "last_run_date", "run_dates",
-                    (F.col("country_name") == F.col("_latest")).alias("is_latest")))
+    days = (_named(records).groupBy("countryiso3code", "country_name", "run_date")
+            .agg(F.max(F.struct(*RECENCY)).alias("_last")))
+    spans = days.groupBy("countryiso3code", "country_name").agg(
+        F.min("run_date").alias("first_run_date"), F.max("run_date").alias("last_run_date"),
+        F.count(F.lit(1)).alias("run_dates"), F.max("_last").alias("_last"))
+    latest = F.max("_last").over(Window.partitionBy("countryiso3code"))
+    return spans.select(F.col("countryiso3code").alias("iso3_code"), F.col("country_name").alias("name"),
+                        "first_run_date", "last_run_date", "run_dates", (F.col("_last") == latest).alias("is_latest"))
 
 
 def name_variants(records: DataFrame) -> DataFrame:

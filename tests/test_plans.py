@@ -44,3 +44,8 @@ def test_page_bodies_are_neither_sorted_nor_shuffled(spark):
     assert len(tracker.getJobIdsForGroup(None)) == before
     moved = [line for line in plan.splitlines() if "Exchange" in line or "Sort " in line or "Aggregate" in line]
     assert moved and not any("body" in line for line in moved), plan
+
+
+@pytest.mark.parametrize("name", ["coverage_by_entity", "missing_year_estimate", "name_history", "filled_panel", "estimate_backtest"])
+def test_landed_records_are_read_once(spark, name):
+    assert _plan(getattr(jobs, name)(spark, scale("sf0.01"))).count("FileScan") == 1
