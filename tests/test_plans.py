@@ -46,6 +46,7 @@ def test_page_bodies_are_neither_sorted_nor_shuffled(spark):
     assert moved and not any("body" in line for line in moved), plan
 
 
-@pytest.mark.parametrize("name", ["coverage_by_entity", "missing_year_estimate", "name_history", "filled_panel", "estimate_backtest"])
+@pytest.mark.parametrize("name", ["coverage_by_entity", "missing_year_estimate", "name_history", "pivot_as_of", "filled_panel",
+                                  "estimate_backtest"])
 def test_landed_records_are_read_once(spark, name):
     assert _plan(getattr(jobs, name)(spark, scale("sf0.01"))).count("FileScan") == 1
