@@ -207,6 +207,18 @@ def similar_links(texts: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, links) if links else members.select("node", F.col("node").alias("first")).limit(0)
 
 
+def _labelled_texts(texts: DataFrame) -> DataFrame:
+    """``node, id, label`` of every distinct text: its smallest id, and the node that names its class."""
+    labels = component_labels(similar_links(texts), "node", "first")
+    firsts = texts.groupBy("node").agg(F.min("id").alias("id"))
+    return materialize(firsts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
+
+
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    return rows.select("id", "text", F.xxhash64("text").alias("node"))
+
+
 def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The class of every document: ``doc_id, text_hash, class_id``, one row per row of ``docs``.
 
@@ -216,12 +228,8 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     with near certainty. ``class_id`` is the smallest id in the class. Null texts count as empty ones, which are
     one class; a null id is a class's id only if there is no other.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    texts = rows.select("id", "text", F.xxhash64("text").alias("node"))
-    labels = component_labels(similar_links(texts), "node", "first")
-    firsts = texts.groupBy("node").agg(F.min("id").alias("id"))
-    labelled_nodes = firsts.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    linked = materialize(labelled_nodes)
+    texts = _texts(docs, id_column, text_column)
+    linked = _labelled_texts(texts)
     classes = materialize(linked.groupBy("label").agg(F.min("id").alias("class_id")))
     of_node = linked.join(classes, "label").select("node", "class_id")
     return (texts.select("id", "node").join(materialize(of_node), "node")
@@ -229,10 +237,14 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 
 def keep_one(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without near duplicates: of each class, the one with the smallest id stays, with all its columns."""
-    chosen = (duplicate_classes(docs, id_column, text_column).where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-              .groupBy("class_id").agg(F.min("text_hash").alias("chosen_hash")))
+    """The documents without near duplicates: of each class, the one with the smallest id stays, with all its columns.
+
+    Classes are told apart by their texts, so documents that share an id, or have none, are not lost.
+    """
+    order = F.struct(F.col("id").isNull().alias("without"), "id", "node")
+    chosen = (_labelled_texts(_texts(docs, id_column, text_column)).groupBy("label").agg(F.min(order).alias("chosen"))
+              .select(F.col("chosen.id").alias("chosen_id"), F.col("chosen.node").alias("chosen_hash")))
     rows = docs.select(F.struct(*docs.columns).alias("document"), F.col(id_column).alias("id"),
                        F.xxhash64(F.coalesce(F.col(text_column), F.lit(""))).alias("text_hash"))
-    return (rows.join(chosen, F.col("id").eqNullSafe(F.col("class_id")) & (F.col("text_hash") == F.col("chosen_hash")))
+    return (rows.join(chosen, F.col("id").eqNullSafe(F.col("chosen_id")) & (F.col("text_hash") == F.col("chosen_hash")))
             .dropDuplicates(["id", "text_hash"]).select("document.*"))

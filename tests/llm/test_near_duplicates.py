@@ -65,7 +65,12 @@ def test_one_document_of_each_class_stays(spark):
 
 def test_null_ids_and_empty_tables(spark):
     assert duplicate_classes(frame(spark, [])).collect() == []
-    assert len(keep_one(frame(spark, [prose(1)] * 3 + [prose(2)], ids=[None] * 4)).collect()) >= 1
+    assert len(keep_one(frame(spark, [prose(1)] * 3 + [prose(2)], ids=[None] * 4)).collect()) == 2
+
+
+def test_different_texts_with_one_id_all_stay(spark):
+    kept = keep_one(frame(spark, [prose(1), prose(2), prose(2), prose(3)], ids=[7, 7, 7, 8])).collect()
+    assert sorted(r.text for r in kept) == sorted([prose(1), prose(2), prose(3)])
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
