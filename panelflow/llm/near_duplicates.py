@@ -147,6 +147,13 @@ def similar_pairs(pairs: list[tuple[np.ndarray, np.ndarray]], similarity: float
     return similar
 
 
+def shingle_likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """What two texts' distinct shingles have in common, as a share of all of them."""
+    a, b = np.unique(a), np.unique(b)
+    shared = len(np.intersect1d(a, b, assume_unique=True))
+    return shared / max(1, len(a) + len(b) - shared)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes, keys = [], []
@@ -167,10 +174,14 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = [(word_hashes(a.as_py()), word_hashes(b.as_py())) for a, b in zip(batch["text"], batch["first_text"])]
             similar = similar_pairs(words)
             again = []
-            for (a, b), same, old in zip(words, similar, batch["buckets"].to_pylist()):
-                mine = shingles(a)
-                rest = mine[~np.isin(mine, shingles(b))]
-                if same or not len(rest):
+            for i, ((a, b), old) in enumerate(zip(words, batch["buckets"].to_pylist())):
+                if similar[i]:
+                    again.append([])
+                    continue
+                mine, others = shingles(a), shingles(b)
+                similar[i] = shingle_likeness(mine, others) >= SIMILARITY  # a moved section is far by edit distance
+                rest = mine[~np.isin(mine, others)]
+                if similar[i] or not len(rest):
                     again.append([])
                     continue
                 bands = np.array([bucket["band"] for bucket in old])
@@ -223,10 +234,11 @@ def duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """The class of every document: ``doc_id, text_hash, class_id``, one row per row of ``docs``.
 
     Documents are in one class if their texts are equal, or linked by texts
-    whose words differ by an edit distance of at most a fifth of the longer
-    one. Texts that share at least 0.8 of their five-word shingles are found
-    with near certainty. ``class_id`` is the smallest id in the class. Null texts count as empty ones, which are
-    one class; a null id is a class's id only if there is no other.
+    that share at least 0.8 of their five-word shingles, or whose words differ
+    by an edit distance of at most a fifth of the longer one. The former are
+    found with near certainty. ``class_id`` is the smallest id in the class.
+    Null texts count as empty ones, which are one class; a null id is a class's
+    id only if there is no other.
     """
     texts = _texts(docs, id_column, text_column)
     linked = _labelled_texts(texts)

@@ -55,6 +55,13 @@ def test_classes_hold_copies_and_edited_copies_only(spark):
     assert classes == {i: firsts[group] for i, group in enumerate(wanted)}
 
 
+def test_a_text_with_a_moved_section_is_a_near_duplicate(spark):
+    words = prose(5, lines=50, words=20).split()
+    moved = words[120:900] + words[:120] + words[900:]
+    texts = [" ".join(words), " ".join(moved), prose(6)]
+    assert {r.doc_id: r.class_id for r in duplicate_classes(frame(spark, texts)).collect()} == {0: 0, 1: 0, 2: 2}
+
+
 def test_one_document_of_each_class_stays(spark):
     docs = frame(spark, [*ODD, prose(1), edited(prose(1), 2, 5), prose(2), prose(2)], ids=[*range(10), 11, 10, 12, 12])
     kept = keep_one(docs)
