@@ -5,11 +5,17 @@ ordered by a hash. The few smallest, put back in text order, are one sketch;
 other hashes give more sketches. Unlike plain MinHash, a sketch also depends
 on the order of what two texts share, as edit distance does.
 
-Documents with a common sketch form a bucket, and each is aligned with the
-bucket's first document only, so a bucket of any size costs one comparison a
-member. A member that turns out different shares just a passage with that
-document. It is sketched again from its other shingles and meets its true
-likes in the next round; rounds end when no bucket is left. Links are then
+Documents with a common sketch form a bucket, and each is compared with one of
+them only, the bucket's first, so a bucket of any size costs one comparison a
+member. The first is the document that meets most others over all its buckets:
+an article comes before its copies with additions, which are like the article
+but not like each other.
+
+The others go on to the next round in smaller buckets, with another first. All
+are sketched anew there, also those that were like the first, since a document
+that was not can still be like one of them. One that shares just a passage with
+the first is also sketched from its other shingles, where it meets its true
+likes. Rounds end when no bucket has a document left to link. Links are then
 merged into classes.
 """
 
@@ -160,50 +166,59 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for node, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             if len(hashes := shingles(word_hashes(text.as_py()))):
                 nodes.append(node)
-                keys.append(sketch_keys(hashes))
+                keys.append(mixed(sketch_keys(hashes) ^ _SEEDS))
         yield pa.record_batch({
-            "band": pa.array(np.tile(np.arange(SKETCHES, dtype=np.int32), len(nodes))),
             "key": pa.array(np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64)),
             "node": pa.array(np.repeat(np.array(nodes, np.int64), SKETCHES))})
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    buckets = pa.list_(pa.struct([("band", pa.int32()), ("key", pa.int64())]))
+    buckets = pa.list_(pa.struct([("key", pa.int64()), ("open", pa.bool_())]))
     for whole in batches:
         for batch in (whole.slice(i, 1000) for i in range(0, len(whole), 1000)):
             words = [(word_hashes(a.as_py()), word_hashes(b.as_py())) for a, b in zip(batch["text"], batch["first_text"])]
             similar = similar_pairs(words)
             again = []
             for i, ((a, b), old) in enumerate(zip(words, batch["buckets"].to_pylist())):
-                if similar[i]:
+                if similar[i] and not old:
                     again.append([])
                     continue
                 mine, others = shingles(a), shingles(b)
-                similar[i] = shingle_likeness(mine, others) >= SIMILARITY  # a moved section is far by edit distance
-                rest = mine[~np.isin(mine, others)]
-                if similar[i] or not len(rest):
-                    again.append([])
-                    continue
-                bands = np.array([bucket["band"] for bucket in old])
-                keys = mixed(sketch_keys(rest, _SEEDS[bands]) + np.array([bucket["key"] for bucket in old], np.int64).view(np.uint64))
-                again.append([{"band": int(band), "key": int(key)} for band, key in zip(bands, keys.view(np.int64))])
+                if not similar[i]:  # a moved section is far by edit distance
+                    similar[i] = shingle_likeness(mine, others) >= SIMILARITY
+                rest = mine[:0] if similar[i] else mine[~np.isin(mine, others)]
+                keys = np.array([bucket["key"] for bucket in old], np.int64).view(np.uint64)
+                found = []
+                for part in (mine, rest):
+                    if len(part) and len(keys):  # a bucket's key is the seed of its members' next sketch
+                        keys = mixed(keys + np.uint64(1))
+                        found += [{"key": int(key), "open": bucket["open"] and not similar[i]}
+                                  for key, bucket in zip(mixed(sketch_keys(part, keys) + keys).view(np.int64), old)]
+                again.append(found)
             yield pa.record_batch({"node": batch["node"], "first": batch["first"], "similar": pa.array(similar),
                                    "again": pa.array(again, buckets)})
 
 
 def similar_links(texts: DataFrame) -> DataFrame:
     """Links ``node, first`` that connect similar texts; ``texts`` has ``node`` (a text's hash), ``id`` and ``text``."""
-    members = materialize(texts.select("node", "text").mapInArrow(_sketches, "band int, key long, node long"))
+    # A member is open while its bucket has shown it no text that it is like.
+    members = materialize(texts.select("node", "text").mapInArrow(_sketches, "key long, node long")
+                          .distinct().withColumn("open", F.lit(True)))
     first_ids = texts.groupBy("node").agg(F.min("id").alias("id"))
     compared, involved = [], None
     while True:
-        firsts = materialize(members.groupBy("band", "key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-                             .where("first < last").select("band", "key", "first"))
-        pairs = (members.join(firsts, ["band", "key"]).where("node != first")
-                 .groupBy("node", "first").agg(F.collect_set(F.struct("band", "key")).alias("buckets")))
-        if firsts.isEmpty():
+        sizes = materialize(members.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.max("open").alias("any_open"))
+                            .where("size > 1 and any_open").select("key", "size"))
+        if sizes.isEmpty():
             break
-        pairs = materialize(pairs)
+        met = materialize(members.join(sizes, "key"))
+        weights = met.groupBy("node").agg(F.sum("size").alias("weight"))
+        firsts = materialize(met.join(weights, "node").groupBy("key")
+                             .agg(F.max(F.struct("weight", "node")).alias("f")).select("key", F.col("f.node").alias("first")))
+        # In a bucket of two, nobody is left to meet.
+        bucket = F.when(F.col("size") > 2, F.struct("key", "open"))
+        pairs = materialize(met.join(firsts, "key").where("node != first")
+                            .groupBy("node", "first").agg(F.collect_set(bucket).alias("buckets")))
         if involved is None:  # each text that is compared, once; later rounds need no others
             nodes = pairs.select(F.explode(F.array("node", "first")).alias("node")).distinct()
             chosen = first_ids.join(nodes, "node").toDF("chosen_node", "chosen_id")
@@ -212,8 +227,8 @@ def similar_links(texts: DataFrame) -> DataFrame:
         both = (pairs.join(involved, "node")
                 .join(involved.select(F.col("node").alias("first"), F.col("text").alias("first_text")), "first"))
         compared.append(materialize(both.mapInArrow(
-            _compared, "node long, first long, similar boolean, again array<struct<band:int,key:long>>")))
-        members = compared[-1].select("node", F.explode("again").alias("b")).select("b.band", "b.key", "node")
+            _compared, "node long, first long, similar boolean, again array<struct<key:long,open:boolean>>")))
+        members = compared[-1].select("node", F.explode("again").alias("b")).select("b.key", "node", "b.open")
     links = [c.where("similar").select("node", "first") for c in compared]
     return reduce(DataFrame.union, links) if links else members.select("node", F.col("node").alias("first")).limit(0)
 

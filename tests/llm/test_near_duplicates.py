@@ -62,6 +62,18 @@ def test_a_text_with_a_moved_section_is_a_near_duplicate(spark):
     assert {r.doc_id: r.class_id for r in duplicate_classes(frame(spark, texts)).collect()} == {0: 0, 1: 0, 2: 2}
 
 
+def test_copies_with_own_additions_join_the_article(spark):
+    texts = []
+    for article in range(4):
+        words, rng = prose(article, lines=20, words=20).split(), random.Random(article)
+        texts.append(" ".join(words))
+        for copy in range(60):
+            at, own = rng.randrange(len(words)), prose(1000 * article + copy + 10, lines=1, words=rng.randint(52, 72))
+            texts.append(" ".join([*words[:at], own, *words[at:]]))
+    classes = {r.doc_id: r.class_id for r in duplicate_classes(frame(spark, texts)).collect()}
+    assert classes == {i: i // 61 * 61 for i in range(len(texts))}
+
+
 def test_one_document_of_each_class_stays(spark):
     docs = frame(spark, [*ODD, prose(1), edited(prose(1), 2, 5), prose(2), prose(2)], ids=[*range(10), 11, 10, 12, 12])
     kept = keep_one(docs)
