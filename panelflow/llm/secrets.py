@@ -4,7 +4,7 @@ The formats are pattern searches. The rest are candidate strings (long runs of
 characters that keys are made of) scored by Shannon entropy: a window slides
 over the string, one character in and one out, with the entropy kept up to
 date from the changed counts alone. A window above its character class's
-limit marks a secret, unless the string is on the allow-list.
+limit marks the whole string as a secret, unless it is on the allow-list.
 """
 
 from __future__ import annotations
@@ -26,16 +26,19 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
-# Least entropy, in bits a character over a window, by the characters a string is made of.
-# Words stay below: a candidate needs a digit and letters, and of mixed case unless it is hexadecimal or very even.
-LIMITS = {"hex": 2.9, "lower": 3.9, "mixed": 3.7}
+# Least entropy, in bits a character over a window, by the characters a string is made of: 99 % of random windows have
+# more. For letters of one case that holds for base32, the smallest such alphabet. Words can have as much; a candidate
+# needs a digit and letters, and the allow-list has the usual ways to join words and numbers.
+LIMITS = {"hex": 2.88, "lower": 3.34, "mixed": 3.64}
+
+_PIECE = r"(?:[A-Za-z]+|[0-9]+|[A-Za-z]{3,}[0-9]{1,4}|[0-9]{1,4}(?:st|nd|rd|th|d|g|k|s))"
 
 # Strings that look random but are no secrets.
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}-(?:[0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}"  # UUIDs
     r"|(?:sha(?:1|256|384|512)|md5)[-=].*"                   # integrity digests
     r"|.*(?:example|sample|placeholder|changeme|your[-_]).*"  # documentation
-    r"|(?:[A-Za-z]+|[0-9]+)(?:[-_/=+](?:[A-Za-z]+|[0-9]+))*",   # words, numbers and paths made of them
+    rf"|[-_/=+]*{_PIECE}(?:[-_/=+]+{_PIECE})*[-_/=+]*",       # words, numbers and paths made of them
     re.IGNORECASE)
 
 
@@ -76,8 +79,8 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
 
     The first three kinds are formats: ``assign`` is a value of six characters
     or more given to a name such as password or token, ``access`` an access key
-    id, ``hex`` 24 hexadecimal digits or more. ``entropy`` spans are random
-    stretches outside them.
+    id, ``hex`` 24 hexadecimal digits or more. ``entropy`` spans are strings
+    outside them that have a random stretch.
     """
     spans = []
     if "=" in text or ":" in text:
@@ -95,7 +98,8 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
         kind = character_class(m[0])
         if covered > m.start() or not kind or ALLOWED.fullmatch(m[0]):
             continue
-        spans += [("entropy", m.start() + a, m.start() + b) for a, b in random_stretches(m[0], LIMITS[kind])]
+        if random_stretches(m[0], LIMITS[kind]):
+            spans.append(("entropy", *m.span()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -1,9 +1,11 @@
+import random
 from collections import Counter
 from math import log2
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import functions as F
 
-from panelflow.llm.secrets import find_secrets, random_stretches, redact_secrets, secret_spans
+from panelflow.llm.secrets import find_secrets, random_stretches, redact_secrets, redacted, secret_spans
 
 from .texts import ODD, frame, prose
 
@@ -23,6 +25,21 @@ def test_a_short_value_ends_the_match_without_a_second_try():
     assert secret_spans("token = token:abcdefgh") == []
 
 
+def test_random_keys_of_every_alphabet_are_found_whole():
+    rng = random.Random(4)
+    for alphabet in (ascii_lowercase + digits, ascii_uppercase + "234567", ascii_letters + digits):
+        for length, least in ((20, 0.93), (32, 0.98)):
+            keys = ["".join(rng.choices(alphabet, k=length)) for _ in range(1000)]
+            whole = sum(redacted(f"use {key} here") == "use [SECRET] here" for key in keys)
+            assert whole >= least * len(keys)
+
+
+def test_words_and_numbers_in_addresses_are_no_secrets():
+    for text in ("/news/2024/01/election-results-by-district/", "covid19-vaccine-information-sheet", "21st-century-skills-for-students",
+                 "internationalization2024"):
+        assert secret_spans(text) == []
+
+
 def test_allowed_strings_are_left_alone():
     for text in ("123e4567-e89b-12d3-a456-426614174000", "sha256-" + MIXED, "Donaudampfschifffahrtsgesellschaft",
                  "path/to/a/very/long/folder/2024/name", "12345678901234567890123", "EXAMPLEkR7xQ2mZ9pLw4TvB8nYc3", prose(5, 40)):
