@@ -6,9 +6,12 @@ and line, and lines above the limit are taken out. A document that is left
 with little of its own is rejected.
 
 Near copies of one document share all their lines, too, but are no
-boilerplate: they are for de-duplication, which keeps one of them. They have
-the same rarest phrase (the smallest hash of three words), so the count takes
-documents with the same one as one document.
+boilerplate: they are for de-duplication, which keeps one of them. What tells
+them apart is how much of its own each document has. A few phrases (three words
+with the smallest hash, by several hashes) are drawn from every text. Those that
+differ lie outside what all have in common. Their number, over the sum of all the
+smallest hashes as parts of the range, estimates how many phrases of its own a
+document has, whether the common ones happen to have small hashes or large ones.
 """
 
 from __future__ import annotations
@@ -16,8 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .common import WHITE, let, words_of
 
+# Each makes another order of the same hashes.
+_ORDERS = (0x1F83D9ABFB41BD6B, 0x5BE0CD19137E2179, 0x3C6EF372FE94F82B, -0x5AB00AC5A0E2C90F, -0x64FA9774C0E2A1D3, -0x12E15E35B500F16F)
+
 
 def triple_hashes(words: Column) -> Column:
     """A hash of every three words in a row, in text order."""
@@ -65,17 +72,20 @@ def lines_of(text: Column) -> Column:
 
 
 def judge_quality(docs: DataFrame, text_column: str = "text", host_column: str = "source",
-                  most_documents: int = 20, least_distinct: float = 0.5, least_own: float = 0.3) -> DataFrame:
+                  most_documents: int = 20, least_distinct: float = 1 / 9, least_own: float = 0.3) -> DataFrame:
     """Judge every document; returns it as the struct ``document``, beside the struct ``quality``.
 
     ``quality`` holds ``n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words``, ``base_failed`` (fewer than 50 words, or over half of
     them in repeated phrases), ``common_words`` (words in lines shared by more
-    than ``most_documents`` distinct documents of the host, if these are at
-    least ``least_distinct`` of all that have the line; a line counts once) and
+    than ``most_documents`` distinct documents of the host, if more than
+    ``least_distinct`` of their phrases are their own; a line counts once) and
     ``kept``: not failed, and at least ``least_own`` of the words are outside
     common lines.
 
+    Two texts with a ninth of their own each are alike by 0.8, the limit for near
+    copies. Equal texts count once.
+
     A null text has no words and fails; a null host is a host of its own.
     Repeated rows get the same judgement. An empty table stays empty.
     """
@@ -86,16 +96,29 @@ def judge_quality(docs: DataFrame, text_column: str = "text", host_column: str =
              .withColumn("triples", triple_hashes(words))
              .withColumn("key", F.xxhash64("text")))
 
-    lines = (texts.select("host", "key", F.coalesce(F.array_min(triples), F.col("key")).alias("phrase"),
-                          F.explode(lines_of(F.col("text"))).alias("l"))
-             .select("host", "key", "phrase", "l.*"))
-    common = (lines.groupBy("host", "line", "phrase").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("host", "line").agg(F.sum("n").alias("documents"), F.count(F.lit(1)).alias("distinct"))
-              .where((F.col("distinct") > most_documents) & (F.col("distinct") >= least_distinct * F.col("documents")))
-              .select(F.col("host").alias("common_host"), F.col("line").alias("common_line")))
+    phrases = F.array(*(F.coalesce(F.array_min(F.transform(triples, lambda t, order=order: t.bitwiseXOR(F.lit(order)))), F.col("key"))
+                        for order in _ORDERS))
+    lines = (materialize(texts.select("host", "key", phrases.alias("phrases"),
+                                      F.greatest(F.size(triples), F.lit(1)).alias("size"), lines_of(F.col("text")).alias("lines")))
+             .select("host", "key", "phrases", "size", F.inline("lines")))
+    often = (lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > most_documents)
+             .select(F.col("host").alias("often_host"), F.col("line").alias("often_line")))
     # Copies of a text give equal rows here, and count once.
-    taken = (lines.join(common, F.col("host").eqNullSafe(F.col("common_host")) & (F.col("line") == F.col("common_line")))
-             .select("host", "key", "line", "words").distinct()
+    seen = materialize(lines.join(often, F.col("host").eqNullSafe(F.col("often_host")) & (F.col("line") == F.col("often_line")))
+                       .select("host", "key", "line", "words", "phrases", "size").distinct())
+    # What all share gives one phrase, the most frequent one; a document of its own shows in the others.
+    part = F.col("phrase") / 2.0**64 + 0.5
+    totals = ("texts", "others", "outside", "parts", "size")
+    common = (seen.select("host", "line", "size", F.posexplode("phrases").alias("order", "phrase"))
+              .groupBy("host", "line", "order", "phrase").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+              .groupBy("host", "line", "order").agg(
+                  F.sum("n").alias("texts"), (F.count(F.lit(1)) - 1).alias("others"), (F.sum("n") - F.max("n")).alias("outside"),
+                  F.sum(F.col("n") * part).alias("parts"), F.sum("size").alias("size"))
+              .groupBy("host", "line").agg(*(F.sum(c).alias(c) for c in totals))
+              .where((F.col("others") * F.col("texts") > least_distinct * F.col("size") * F.col("parts"))
+                     & (F.col("others") * F.col("texts") > most_documents * len(_ORDERS) * F.col("outside")))
+              .select(F.col("host").alias("common_host"), F.col("line").alias("common_line")))
+    taken = (seen.join(common, F.col("host").eqNullSafe(F.col("common_host")) & (F.col("line") == F.col("common_line")))
              .groupBy(F.col("host").alias("taken_host"), F.col("key").alias("taken_key"))
              .agg(F.sum("words").alias("common_words")))
 

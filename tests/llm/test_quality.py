@@ -41,6 +41,21 @@ def test_lines_that_many_documents_share_deplete_a_document(spark):
     assert not rows[30].kept and not rows[30].base_failed
 
 
+def test_pages_of_mostly_boilerplate_are_rejected(spark):
+    frames = []
+    for host, lines in (("a", 24), ("b", 32)):
+        shared = prose(50 + lines, lines=lines)
+        frames.append(frame(spark, [shared + "\n" + prose(100 * lines + i) for i in range(60)], host=host))
+    rows = judged(frames[0].union(frames[1]))
+    assert len(rows) == 120 and not any(row.kept or row.base_failed for row in rows)
+
+
+def test_copies_of_one_page_leave_its_menu_common(spark):
+    menu = prose(77, lines=7, words=11)
+    pages = [menu + "\n" + prose(i) for i in range(30)]
+    assert all(row.common_words == 77 for row in judged(frame(spark, pages + pages[:1] * 500)))
+
+
 def test_copies_are_not_boilerplate(spark):
     near = [prose(1) + f" Edited {i}." for i in range(40)]
     assert all(row.kept for row in judged(frame(spark, [prose(2)] * 40 + near)))
