@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.keys import assign_ordered_ids
 from ..session import materialize
 
 ROLES = ("system", "user", "assistant")
@@ -122,6 +123,17 @@ def _repaired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["conv_id"], pa.array(found, kind)], ["conv_id", "turns"])
 
 
+def turn_blocks(turns: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``conv_id, block, turns``: each conversation cut into runs of at most ``block`` turns, whatever their numbers are."""
+    role = F.lower(F.trim("role"))
+    for other, usual in SAME_ROLE.items():
+        role = F.when(role == other, usual).otherwise(role)
+    rows = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), F.when(role.isin(*ROLES), role).alias("role"), "text")
+    numbered = assign_ordered_ids(rows, ["conv_id", "turn", "role", "text"], 0, "place")
+    return (numbered.groupBy("conv_id", F.floor(F.col("place") / block).cast("long").alias("block"))
+            .agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
+
+
 def repair_conversations(turns: DataFrame, block: int = BLOCK) -> DataFrame:
     """Repair and render conversations of ``conv_id, turn, role, text``.
 
@@ -133,17 +145,10 @@ def repair_conversations(turns: DataFrame, block: int = BLOCK) -> DataFrame:
     Roles are read without regard to case and by their usual other names; a null
     or unknown role is relabelled. A null text is empty. Equal turn numbers are
     ordered by role and text, null ones come first. Turns without a ``conv_id``
-    form one conversation. Turn numbers should rise by about one a turn, since
-    a block holds those of ``block`` numbers.
+    form one conversation.
     """
-    role = F.lower(F.trim("role"))
-    for other, usual in SAME_ROLE.items():
-        role = F.when(role == other, usual).otherwise(role)
-    rows = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), F.when(role.isin(*ROLES), role).alias("role"), "text",
-                        F.coalesce(F.floor(F.col("turn") / block), F.lit(-(2**62))).cast("long").alias("block"))
-    blocks = materialize(rows.groupBy("conv_id", "block").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")))
-    conv = rows.schema["conv_id"].dataType.simpleString()
+    blocks = materialize(turn_blocks(turns, block))
+    conv = blocks.schema["conv_id"].dataType.simpleString()
     costs = (blocks.select("conv_id", "block", F.col("turns.role").alias("roles"))
              .mapInArrow(_block_costs, f"conv_id {conv}, block long, costs array<double>"))
     states = (costs.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("block", "costs"))).alias("blocks"))

@@ -7,7 +7,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from panelflow.llm import fingerprints as fp
-from panelflow.llm.chat import CLOSE, MERGE, INSERT, RELABEL, repair, repair_conversations
+from panelflow.llm.chat import CLOSE, MERGE, INSERT, RELABEL, repair, repair_conversations, turn_blocks
 from panelflow.llm.language_model import score_documents
 from panelflow.llm.personal_data import find_personal_data, train_judge
 from panelflow.llm.pieces import PieceTransducer, encode_pieces
@@ -75,6 +75,14 @@ def test_long_conversations_are_repaired_across_blocks(spark):
     assert repair_conversations(turns.limit(0)).collect() == []
 
 
+def test_turns_without_numbers_are_spread_over_blocks(spark):
+    # Made-up turns: most have no conversation, and their numbers are null or repeated.
+    rows = [(None, i % 3 or None, "user", f"t{i}") for i in range(500)] + [(1, None, "bot", f"t{i}") for i in range(100)]
+    blocks = turn_blocks(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), block=50)
+    sizes = [len(r.turns) for r in blocks.collect()]
+    assert sum(sizes) == 600 and max(sizes) <= 50
+
+
 def test_shards_keep_equal_texts_together_and_are_even(spark):
     texts = [*ODD[:6], *(prose(i % 300, lines=3) for i in range(900))]
     rows = balanced_shards(frame(spark, texts), shards=5).collect()
