@@ -14,6 +14,7 @@ from .packing import pack_sequences
 from .personal_data import KINDS, find_personal_data, train_judge
 from .pieces import encode_pieces
 from .quality import judge_quality
+from .repeats import remove_repeats
 from .secrets import find_secrets
 from .sharding import balanced_shards
 from .spans import as_text, counts, of_kinds
@@ -93,3 +94,10 @@ def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives the text again."""
     return encode_pieces(documents(spark, folder)).select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", "restored")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of 35 words or more that occur elsewhere, and a digest of the others."""
+    return remove_repeats(documents(spark, folder)).select(
+        "document.doc_id", "repeats.n_words", "repeats.n_removed", F.sha2("repeats.kept", 256).alias("kept_sha256"),
+        F.size("repeats.factors").alias("n_factors"))
