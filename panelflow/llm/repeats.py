@@ -196,7 +196,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) ->
 
     marked = materialize(keyed.select("key", _text_anchors(window)(content).alias("anchors")))
     copied = marked.groupBy("key").count().where("count > 1").select("key")
-    common = marked.select(F.explode("anchors.hash").alias("hash")).groupBy("hash").count().where("count > 1").select("hash")
+    # Stored, as is the index below, so that a join can split a hash that very many texts have over tasks.
+    common = materialize(marked.select(F.explode("anchors.hash").alias("hash")).groupBy("hash").count()
+                         .where("count > 1").select("hash"))
     single = materialize(marked.join(copied, "key", "left_anti").select("key", F.inline("anchors")))
     near = single.join(common, "hash", "left_semi").groupBy("key").agg(F.collect_list("start").alias("marks"))
     reference = materialize(near.select("key", "marks", F.lit(False).alias("copied"))
@@ -205,7 +207,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) ->
     first = F.shiftright(F.xxhash64("key"), 2)
     seeds = materialize(keyed.join(reference, "key").select(
         "key", "copied", F.inline(_seeds(window)(content, F.col("marks"), first))))
-    index = seeds.groupBy("hash").agg(F.count(F.lit(1)).alias("_times"), F.min("place").alias("source")).where("_times > 1")
+    index = materialize(seeds.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min("place").alias("source"))
+                        .where("times > 1").select("hash", "source"))
     found = (seeds.where("NOT copied").join(index, "hash").groupBy("key")
              .agg(F.sort_array(F.collect_list(F.struct("start", "source"))).alias("runs"), F.lit(False).alias("copied")))
     runs = found.select("key", "runs", "copied").unionByName(
