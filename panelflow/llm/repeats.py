@@ -110,12 +110,12 @@ def _text_anchors(window: int):
 
 
 def _seeds(window: int):
-    """Start, hash and place of the runs of words that contain one of the given anchors; all runs where these are null."""
-    kind = pa.list_(pa.struct([("start", pa.int32()), ("hash", pa.int64()), ("place", pa.int64())]))
+    """Start and hash of the runs of words that contain one of the given anchors; all runs where these are null."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("hash", pa.int64())]))
 
-    def found(texts: pa.Array, marks: pa.Array, firsts: pa.Array) -> pa.Array:
+    def found(texts: pa.Array, marks: pa.Array) -> pa.Array:
         out = []
-        for text, near, first in zip(texts, marks, firsts):
+        for text, near in zip(texts, marks):
             hashes = shingle_hashes(word_hashes(text.as_py() or ""), window)
             wanted = np.arange(len(hashes))
             if near.is_valid:
@@ -124,13 +124,12 @@ def _seeds(window: int):
                 np.add.at(edges, np.maximum(at - (window - ANCHOR_WORDS), 0), 1)
                 np.add.at(edges, np.minimum(at + 1, len(hashes)), -1)
                 wanted = np.flatnonzero(np.cumsum(edges[:-1]) > 0)
-            places = wanted + np.int64(first.as_py())
-            out.append(pa.StructArray.from_arrays([pa.array(wanted.astype(np.int32)), pa.array(hashes[wanted].view(np.int64)),
-                                                   pa.array(places)], fields=list(kind.value_type)))
+            out.append(pa.StructArray.from_arrays([pa.array(wanted.astype(np.int32)), pa.array(hashes[wanted].view(np.int64))],
+                                                  fields=list(kind.value_type)))
         sizes = np.cumsum([0, *map(len, out)])
         return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.concat_arrays(out) if out else pa.array([], kind.value_type))
 
-    return arrow_udf(found, "array<struct<start:int,hash:bigint,place:bigint>>")
+    return arrow_udf(found, "array<struct<start:int,hash:bigint>>")
 
 
 def parse(seeds: list[tuple[int, int]], window: int) -> list[tuple[int, int, int]]:
@@ -150,28 +149,38 @@ def parse(seeds: list[tuple[int, int]], window: int) -> list[tuple[int, int, int
     return factors
 
 
+FACTOR = pa.struct([("start", pa.int32()), ("words", pa.int32()), ("source", pa.int64())])
+FACTORS = "array<struct<start:int,words:int,source:bigint>>"
+
+
+def _factors(window: int):
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([[dict(zip(FACTOR.names, f)) for f in parse([(s["start"], s["source"]) for s in runs], window)]
+                         for runs in texts.to_pylist()], pa.list_(FACTOR))
+
+    return arrow_udf(found, FACTORS)
+
+
 def _cut(window: int):
     """Word counts, factors, and the text that is left without them."""
-    kinds = [("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string()),
-             ("factors", pa.list_(pa.struct([("start", pa.int32()), ("words", pa.int32()), ("source", pa.int64())])))]
+    kinds = [("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string()), ("factors", pa.list_(FACTOR))]
 
-    def found(texts: pa.Array, copied: pa.Array, seeds: pa.Array) -> pa.Array:
+    def found(texts: pa.Array, copied: pa.Array, factors: pa.Array) -> pa.Array:
         rows = []
-        for text, whole, runs in zip(texts, copied, seeds):
+        for text, whole, parts in zip(texts, copied, factors):
             words = (text.as_py() or "").encode("utf-8", "replace").split()
-            factors = parse([(s["start"], s["source"]) for s in runs.as_py() or []], window)
+            parts = parts.as_py() or []
             if whole.as_py() and len(words) >= window:
-                factors = [(0, len(words), 0)]
+                parts = [{"start": 0, "words": len(words), "source": 0}]
             kept, done = [], 0
-            for start, length, _ in factors:
-                kept += words[done:start]
-                done = start + length
+            for part in parts:
+                kept += words[done:part["start"]]
+                done = part["start"] + part["words"]
             kept += words[done:]
-            rows.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept": b" ".join(kept).decode(),
-                         "factors": [dict(zip(("start", "words", "source"), f)) for f in factors]})
+            rows.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept": b" ".join(kept).decode(), "factors": parts})
         return pa.array(rows, pa.struct(kinds))
 
-    return arrow_udf(found, "struct<n_words:bigint,n_removed:bigint,kept:string,factors:array<struct<start:int,words:int,source:bigint>>>")
+    return arrow_udf(found, f"struct<n_words:bigint,n_removed:bigint,kept:string,factors:{FACTORS}>")
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -192,26 +201,27 @@ def remove_repeats(docs: DataFrame, text: str = "text", window: int = WINDOW) ->
         raise ValueError(f"a window has {ANCHOR_WORDS} words at least")
     documents = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"))
     content = F.coalesce(F.col(f"document.{text}"), F.lit(""))
-    keyed = documents.select("document", F.md5(content).alias("key"))
+    keyed = documents.select("document", F.unhex(F.md5(content)).alias("key"))
 
     marked = materialize(keyed.select("key", _text_anchors(window)(content).alias("anchors")))
     copied = marked.groupBy("key").count().where("count > 1").select("key")
     # Stored, as is the index below, so that a join can split a hash that very many texts have over tasks.
     common = materialize(marked.select(F.explode("anchors.hash").alias("hash")).groupBy("hash").count()
                          .where("count > 1").select("hash"))
-    single = materialize(marked.join(copied, "key", "left_anti").select("key", F.inline("anchors")))
-    near = single.join(common, "hash", "left_semi").groupBy("key").agg(F.collect_list("start").alias("marks"))
+    near = (marked.join(copied, "key", "left_anti").select("key", F.inline("anchors")).join(common, "hash", "left_semi")
+            .groupBy("key").agg(F.collect_list("start").alias("marks")))
     reference = materialize(near.select("key", "marks", F.lit(False).alias("copied"))
                             .unionByName(copied.select("key", F.lit(None).cast("array<int>").alias("marks"), F.lit(True).alias("copied"))))
 
-    first = F.shiftright(F.xxhash64("key"), 2)
-    seeds = materialize(keyed.join(reference, "key").select(
-        "key", "copied", F.inline(_seeds(window)(content, F.col("marks"), first))))
-    index = materialize(seeds.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min("place").alias("source"))
+    # Of equal texts, one is indexed and counts as two.
+    texts = keyed.select("key", content.alias("text")).groupBy("key").agg(F.first("text").alias("text"))
+    seeds = materialize(texts.join(reference, "key").select("key", "copied", F.inline(_seeds(window)(F.col("text"), F.col("marks")))))
+    place = F.shiftright(F.xxhash64("key"), 2) + F.col("start")
+    index = materialize(seeds.groupBy("hash").agg(F.sum(F.when(F.col("copied"), 2).otherwise(1)).alias("times"), F.min(place).alias("source"))
                         .where("times > 1").select("hash", "source"))
     found = (seeds.where("NOT copied").join(index, "hash").groupBy("key")
-             .agg(F.sort_array(F.collect_list(F.struct("start", "source"))).alias("runs"), F.lit(False).alias("copied")))
-    runs = found.select("key", "runs", "copied").unionByName(
-        reference.where("copied").select("key", F.lit(None).cast(found.schema["runs"].dataType).alias("runs"), "copied"))
-    return (keyed.join(materialize(runs), "key", "left")
-            .select("document", _cut(window)(content, F.coalesce("copied", F.lit(False)), F.col("runs")).alias("repeats")))
+             .agg(F.sort_array(F.collect_list(F.struct("start", "source"))).alias("runs"))
+             .select("key", _factors(window)("runs").alias("factors"), F.lit(False).alias("copied")))
+    factors = materialize(found.unionByName(reference.where("copied").select("key", F.lit(None).cast(FACTORS).alias("factors"), "copied")))
+    return (keyed.join(factors, "key", "left")
+            .select("document", _cut(window)(content, F.coalesce("copied", F.lit(False)), F.col("factors")).alias("repeats")))
