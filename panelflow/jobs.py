@@ -331,6 +331,35 @@ def resume_after_stop(spark, folder, run_date=None, stop_after="facts"):
     return run(store, log, raw, run_date)
 
 
+def load_after_stopped_run(spark, folder, run_dates=None):
+    """One day's load stopped between its two writes, the next day's load, and the first started again.
+
+    Returns the facts of both. By default, the days are the first two from which facts are loaded.
+    """
+    from .plans.daily import load_run as run
+    from .plans.load import load_rows, plan_load
+    records = _records(spark, folder)
+    store = _store(spark, folder, "load_after_stop")
+    if run_dates is None:
+        facts = plan_load(load_rows(records, HEADLINE_INDICATOR), *_star(spark, folder)).facts
+        run_dates = [row.run_date for row in facts.select("run_date").distinct().orderBy("run_date").limit(2).collect()]
+
+    def stop(phase):
+        raise RunStopped(phase)
+
+    columns = ["run_date", "fact_id", "fetch_id", "country_id", "iso3_code", "name", "year", "value"]
+    loaded = spark.createDataFrame([], "run_date date, fact_id long, fetch_id long, country_id long, iso3_code string, "
+                                       "name string, year int, value double")
+    if run_dates:
+        try:
+            run(store, records, run_dates[0], HEADLINE_INDICATOR, on_phase=stop)
+        except RunStopped:
+            pass
+    for run_date in reversed(run_dates):
+        loaded = loaded.unionByName(run(store, records, run_date, HEADLINE_INDICATOR).select(*columns))
+    return loaded
+
+
 def report_run(spark, folder, run_date=None):
     from .plans.report import report_run as run
     run_date = run_date or latest_run_date(read_table(spark, folder, "fetch_log"))

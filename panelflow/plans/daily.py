@@ -7,6 +7,10 @@ load's result is planned against the tables as they stand and staged under
 ids). A small run log records each phase. Starting a run whose last attempt
 has a staged plan but no ``done`` phase resumes that attempt: it appends the
 staged facts and entities whose ids are not yet stored and nothing else.
+
+Ids continue the stored maxima, so a load must see all that earlier ones add.
+Any load therefore first finishes one that another run left half-way. Loads
+into the same tables must not run at the same time.
 """
 
 from __future__ import annotations
@@ -16,99 +20,67 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..config import HEADLINE_INDICATOR
 from ..session import materialize
 from .extract import extract_run
 from .load import SKIP, LoadPlan, load_rows, plan_load
+from .runlog import COMPLETED, DONE, PLANNED, RunLog
 from .store import DIMENSION, FACT, StarStore
 from .transform import SILVER_LAYER, SILVER_SCHEMA, to_silver
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("run_key", T.StringType()),
-    T.StructField("attempt", T.StringType()),
-    T.StructField("phase", T.StringType()),
-    T.StructField("logged_at", T.TimestampType()),
-])
-
 PhaseHook = Callable[[str], None]
 
 
-class RunLog:
-    """Append-only log of load phases, stored with the workspace."""
-
-    def __init__(self, store: StarStore):
-        self.store = store
-        self.path = store.run_path("log")
-
-    def _read(self) -> DataFrame:
-        spark = self.store.spark
-        try:
-            return spark.read.schema(LOG_SCHEMA).parquet(self.path)
-        except Exception:  # no log written yet
-            return spark.createDataFrame([], LOG_SCHEMA)
-
-    def write(self, run_key: str, attempt: str, phase: str) -> None:
-        spark = self.store.spark
-        row = spark.createDataFrame([(run_key, attempt, phase)], "run_key string, attempt string, phase string")
-        row.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(self.path)
-
-    def finished(self, prefix: str) -> DataFrame:
-        """``run_key, attempt`` of the finished attempts of runs whose key starts with ``prefix``."""
-        return (self._read().where(F.col("run_key").startswith(prefix) & (F.col("phase") == "done"))
-                .select("run_key", "attempt").distinct())
-
-    def unfinished_attempt(self, run_key: str) -> str | None:
-        """The last attempt of ``run_key`` if it staged a plan but did not finish."""
-        rows = (self._read().where(F.col("run_key") == run_key)
-                .groupBy("attempt").agg(F.max("logged_at").alias("at"),
-                                        F.collect_set("phase").alias("phases"))
-                .orderBy(F.col("at").desc()).limit(1).collect())
-        if not rows:
-            return None
-        phases = set(rows[0]["phases"])
-        if "planned" in phases and "done" not in phases:
-            return rows[0]["attempt"]
-        return None
+def _staged(store: StarStore, run_key: str, attempt: str, part: str) -> DataFrame:
+    return store.spark.read.parquet(store.run_path(run_key, attempt, part))
 
 
-def execute_load(store: StarStore, run_key: str, plan: Callable[[], LoadPlan],
-                 on_phase: PhaseHook | None = None) -> DataFrame:
-    """Plan (or resume) a load and apply it: facts first, new entities last.
-
-    Returns the staged facts of the attempt (run_date, fact_id, fetch_id,
-    country_id, iso3_code, name, year, value, page, pos).
-    """
-    spark = store.spark
+def _store_staged(store: StarStore, run_key: str, attempt: str, on_phase: PhaseHook | None = None) -> None:
+    """Append what an attempt staged and the tables lack: facts first, new entities last."""
     log = RunLog(store)
-    attempt = log.unfinished_attempt(run_key)
-    base = store.run_path(run_key)
-    if attempt is None:
-        attempt = uuid.uuid4().hex[:12]
-        p = plan()
-        p.facts.write.mode("overwrite").parquet(f"{base}/{attempt}/facts")
-        p.entities.write.mode("overwrite").parquet(f"{base}/{attempt}/entities")
-        p.rejected.write.mode("overwrite").parquet(f"{base}/{attempt}/rejected")
-        log.write(run_key, attempt, "planned")
-    facts = spark.read.parquet(f"{base}/{attempt}/facts")
-    entities = spark.read.parquet(f"{base}/{attempt}/entities")
-
     stored_ids = store.read(FACT).select(F.col("id").alias("fact_id"))
-    new_facts = materialize(facts.join(stored_ids, "fact_id", "left_anti"))
+    new_facts = materialize(_staged(store, run_key, attempt, "facts").join(stored_ids, "fact_id", "left_anti"))
     store.append(FACT, new_facts.select(F.col("fact_id").alias("id"), "country_id", "year", "value"))
     log.write(run_key, attempt, "facts")
     if on_phase:
         on_phase("facts")
 
-    stored_dims = store.read(DIMENSION).select("id")
-    new_entities = materialize(entities.join(stored_dims, "id", "left_anti"))
+    new_entities = materialize(_staged(store, run_key, attempt, "entities").join(store.read(DIMENSION).select("id"), "id", "left_anti"))
     store.append(DIMENSION, new_entities.select("id", "name", "iso3_code"))
     log.write(run_key, attempt, "entities")
     if on_phase:
         on_phase("entities")
-    log.write(run_key, attempt, "done")
-    return facts
+
+
+def execute_load(store: StarStore, run_key: str, plan: Callable[[], LoadPlan],
+                 on_phase: PhaseHook | None = None) -> DataFrame:
+    """Plan (or resume) a load and apply it: facts first, new entities last.
+
+    Loads of other runs that stopped half-way are finished first. If that
+    happened to this run, starting it again stores nothing and returns what it
+    had planned.
+
+    Returns the staged facts of the attempt (run_date, fact_id, fetch_id,
+    country_id, iso3_code, name, year, value, page, pos).
+    """
+    log = RunLog(store)
+    attempt = None
+    for key, open_attempt in log.unfinished():
+        if key == run_key:
+            attempt = open_attempt
+        else:
+            _store_staged(store, key, open_attempt)
+            log.write(key, open_attempt, COMPLETED)
+    if attempt is None and (attempt := log.completed_by_another(run_key)) is None:
+        attempt = uuid.uuid4().hex[:12]
+        p = plan()
+        for part in ("facts", "entities", "rejected"):
+            getattr(p, part).write.mode("overwrite").parquet(store.run_path(run_key, attempt, part))
+        log.write(run_key, attempt, PLANNED)
+    _store_staged(store, run_key, attempt, on_phase)
+    log.write(run_key, attempt, DONE)
+    return _staged(store, run_key, attempt, "facts")
 
 
 def rejected_batches(store: StarStore, run_key: str) -> DataFrame:

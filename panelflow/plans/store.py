@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ..config import period_list
 from ..sources.tables import COUNTRY_DIM, GDP_FACT, report_schema
+from .runlog import RunLog
 
 DIMENSION = "country_dim"
 FACT = "gdp_fact"
@@ -62,7 +63,11 @@ class StarStore:
         return created
 
     def drop_tables(self) -> dict:
-        """Drop the three tables with their rows if present; returns which existed. Layers and reports stay."""
+        """Drop the three tables with their rows if present; returns which existed. Layers and reports stay.
+
+        Loads that stopped half-way are given up: what they planned fits only these tables.
+        """
+        RunLog(self).discard_unfinished()
         existed = {}
         for name in (DIMENSION, FACT, REPORT):
             existed[name] = self.exists(name)

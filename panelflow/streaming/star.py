@@ -8,8 +8,9 @@ several micro-batches is thus one batch. A row for a request that is already
 loaded stops the stream with an error.
 
 Loads are numbered. Each stores which requests it takes before it stages its
-plan, and these count as loaded once the run log has it as done. A stopped
-load keeps its number, so the next call finishes it first.
+plan, and these are taken once the run log has it as planned: a row that comes
+later could not be loaded with its request. A stopped load keeps its number, so
+the next call finishes it first.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import types as T
 
 from ..config import HEADLINE_INDICATOR
 from ..operators.records import flat_records
-from ..plans.daily import PhaseHook, RunLog, execute_load
+from ..plans.daily import PhaseHook, execute_load
 from ..plans.load import SKIP, load_rows, plan_load
+from ..plans.runlog import RunLog
 from ..plans.store import DIMENSION, FACT, StarStore
 from ..sources.tables import BRONZE_RECORDS
 from .common import read_batches, run_to_completion, table_stream, write_batch
@@ -48,6 +50,13 @@ def _loads(store: StarStore) -> list[str]:
     return [f"{row.run_key}/{row.attempt}" for row in done.collect()]
 
 
+def _taken(store: StarStore) -> DataFrame:
+    """The requests of all loads that are planned or finished."""
+    number = len(_loads(store))
+    planned = f"stream-{number}" in [key for key, _ in RunLog(store).unfinished()]
+    return read_batches(store.spark, _paths(store)["loaded"], LOADED_SCHEMA, but=None if planned else number)
+
+
 def load_landed(store: StarStore, through=None, indicator: str = HEADLINE_INDICATOR, mode: str = SKIP,
                 on_phase: PhaseHook | None = None) -> None:
     """Load all landed requests that are not loaded yet, of run dates up to ``through`` (by default all)."""
@@ -60,7 +69,7 @@ def load_landed(store: StarStore, through=None, indicator: str = HEADLINE_INDICA
         pending = landed.join(loaded, ["run_date", "fetch_id"], "left_anti")
         if through is not None:
             pending = pending.where(F.col("run_date") <= F.lit(str(through)).cast("date"))
-        if RunLog(store).unfinished_attempt(run_key) is None and pending.isEmpty():
+        if run_key not in [key for key, _ in RunLog(store).unfinished()] and pending.isEmpty():
             return
 
         def plan():
@@ -82,8 +91,7 @@ def streaming_star_load(store: StarStore, bronze_path: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         place = ["fetch_id", "page", "pos"]
         rows = batch.select(*[f.name for f in LANDED_SCHEMA.fields])
-        loaded = read_batches(spark, p["loaded"], LOADED_SCHEMA, but=len(_loads(store)))
-        late = rows.join(loaded, ["run_date", "fetch_id"], "left_semi")
+        late = rows.join(_taken(store), ["run_date", "fetch_id"], "left_semi")
         # A replayed batch may hold rows that were landed, and loaded, before it was stopped.
         new = late.join(read_batches(spark, p["landed"], LANDED_SCHEMA).select(*place), place, "left_anti")
         if (row := new.first()) is not None:

@@ -1,9 +1,12 @@
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
+from panelflow.plans.store import StarStore
+
 
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -31,3 +34,14 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
+
+
+@pytest.fixture()
+def new_store(spark):
+    """Makes stores with empty tables, each in a folder and database of its own."""
+    def make() -> StarStore:
+        store = StarStore(spark, f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/store", database=f"t_{uuid.uuid4().hex[:8]}")
+        store.create_tables()
+        return store
+
+    return make

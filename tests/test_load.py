@@ -137,3 +137,72 @@ def test_rejections_by_code_name_and_year(spark):
     plan = load.plan_load(_requests(spark, rows), dim, fact)
     found = {r.fetch_id: (r.bad_year, r.long_code, r.long_name) for r in plan.rejected.collect()}
     assert found == {1: (0, 1, 0), 2: (0, 0, 1), 3: (1, 0, 0), 5: (1, 0, 0)}
+
+
+class Stopped(Exception):
+    """Stands for a load that is killed at a certain point."""
+
+
+def _stop(phase):
+    raise Stopped(phase)
+
+
+def _made_up_days(spark):
+    """Two days that each bring entities of their own, one of them without a code; made up for the test."""
+    rows = [(1, 10, "AAA", "One", "2001"), (1, 10, None, "Nameless", "2001"), (1, 11, "BBB", "Two", "2002"),
+            (2, 20, "CCC", "Three", "2001"), (2, 20, None, "Nameless", "2003"), (2, 21, "AAA", "One", "2009")]
+    data = [(dt.date(2026, 11, day), f, 1, i, INDICATOR, code, name, year, float(i)) for i, (day, f, code, name, year) in enumerate(rows)]
+    return spark.createDataFrame(data, "run_date date, fetch_id long, page int, pos int, indicator_id string, countryiso3code string, "
+                                       "country_name string, date string, value double")
+
+
+def _tables(store):
+    return [sorted(store.read(name).collect(), key=str) for name in ("country_dim", "gdp_fact")]
+
+
+def test_a_stopped_load_is_finished_before_the_next_day(spark, new_store):
+    records = _made_up_days(spark)
+    unbroken, stopped = new_store(), new_store()
+    expected = [load_run(unbroken, records, day, INDICATOR).collect() for day in ("2026-11-01", "2026-11-02")]
+    with pytest.raises(Stopped):
+        load_run(stopped, records, "2026-11-01", INDICATOR, on_phase=_stop)
+    second = load_run(stopped, records, "2026-11-02", INDICATOR).collect()
+    first = load_run(stopped, records, "2026-11-01", INDICATOR).collect()
+    assert [sorted(first), sorted(second)] == [sorted(rows) for rows in expected]
+    assert _tables(stopped) == _tables(unbroken)
+    # The stopped load was the day's only one. Loading the day again is another, and repeats the entity without a code.
+    again = load_run(stopped, records, "2026-11-01", INDICATOR).collect()
+    assert [(r.iso3_code, r.year) for r in again] == [(None, 2001)]
+
+
+def test_dropping_the_tables_gives_up_a_stopped_load(spark, new_store):
+    records, store = _made_up_days(spark), new_store()
+    with pytest.raises(Stopped):
+        backfill_runs(store, records, INDICATOR, on_phase=_stop)
+    store.drop_tables()
+    facts = backfill_runs(store, records.where("fetch_id = 20"), INDICATOR).collect()
+    assert [(r.fact_id, r.country_id) for r in sorted(facts)] == [(1, 1), (2, 2)]
+    assert len(_tables(store)[0]) == len(_tables(store)[1]) == 2
+
+
+def test_an_unreadable_log_is_an_error(spark, new_store):
+    store = new_store()
+    load_run(store, _made_up_days(spark), "2026-11-01", INDICATOR)
+    log = store.run_path("log")
+    for name in os.listdir(log):
+        if name.endswith(".parquet"):
+            with open(os.path.join(log, name), "wb") as file:
+                file.write(b"not a log")
+    for name in os.listdir(log):
+        if name.endswith(".crc"):
+            os.truncate(os.path.join(log, name), 0)
+    with pytest.raises(Exception, match="(?i)parquet|checksum|crc"):
+        load_run(store, _made_up_days(spark), "2026-11-02", INDICATOR)
+
+
+@pytest.mark.parametrize("folder", [odd_dir(), scale("sf0.01")], ids=["odd", "sf0.01"])
+def test_load_after_a_stopped_run_equals_the_backfill(spark, folder):
+    got = _rows(jobs.load_after_stopped_run(spark, folder), COLS)
+    expected, _, _ = _expected(folder, "skip")
+    days = sorted({row[0] for row in expected})[:2]
+    assert got == [row for row in expected if row[0] in days]

@@ -184,3 +184,24 @@ def test_star_stream_waits_for_late_rows_and_survives_a_stop(spark):
     land([record(2, 2, "CCC", 2005, dt.datetime(2026, 12, 9))[:3] + (5,) + record(2, 2, "CCC", 2005, dt.datetime(2026, 12, 9))[4:]])
     with pytest.raises(Exception, match="loaded already"):
         streaming_star_load(store, src, store.run_path("ck"))
+
+
+def test_a_row_for_a_load_that_stopped_half_way_is_not_lost_silently(spark, new_store):
+    # Made-up records for the test.
+    def record(pos, code):
+        return (dt.date(2026, 11, 1), 1, 1, pos, ("XP.OUT.MKTP.CU", "n"), ("q", code), code, "2001", 1.0, dt.datetime(2026, 11, 1 + pos))
+
+    schema = ("run_date date, fetch_id long, page int, pos int, indicator struct<id:string,value:string>, "
+              "country struct<id:string,value:string>, countryiso3code string, date string, value double, landed_at timestamp")
+    store, src = new_store(), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/src"
+    spark.createDataFrame([record(1, "AAA")], schema).coalesce(1).write.mode("append").parquet(src)
+    streaming_star_load(store, src, store.run_path("ck"))
+
+    def stop(phase):
+        raise Stopped
+
+    with pytest.raises(Stopped):
+        load_landed(store, on_phase=stop)
+    spark.createDataFrame([record(2, "BBB")], schema).coalesce(1).write.mode("append").parquet(src)
+    with pytest.raises(Exception, match="loaded already"):
+        streaming_star_load(store, src, store.run_path("ck"))
