@@ -485,10 +485,12 @@ def late_row_watermark(spark, folder):
 
 def streaming_report_refresh(spark, folder):
     from .streaming.report import read_report, streaming_report_refresh as run
-    root, ck = _stream_dirs(spark, "report_stream")
-    dim = read_table(spark, folder, "country_dim")
-    run(spark, stream_source(folder, "gdp_fact"), dim, f"{root}/snapshot", ck, DEFAULT_PERIODS)
-    return read_report(spark, f"{root}/snapshot", dim, DEFAULT_PERIODS, DEFAULT_DIVISOR)
+    from .plans.store import REPORT
+    store = _store(spark, folder, "report_stream", seed=False)
+    store.seed({REPORT: read_table(spark, folder, "pivot_gdp_report")})
+    dim, snapshot = read_table(spark, folder, "country_dim"), store.run_path("stream", "snapshot")
+    run(store, stream_source(folder, "gdp_fact"), dim, snapshot, store.run_path("stream", "checkpoint"), DEFAULT_PERIODS)
+    return read_report(spark, snapshot, dim, DEFAULT_PERIODS, DEFAULT_DIVISOR)
 
 
 def page_stream_landing(spark, folder):

@@ -61,16 +61,22 @@ def fault_flags(records: DataFrame, *more: str) -> DataFrame:
         .alias("null_country"), *more)
 
 
+def kept_records(pages: DataFrame, requests: DataFrame, *more: str):
+    """Parse the pages of ``requests`` once: (kept records with fault flags and run date, page classes, cutoff)."""
+    parsed = materialize(fault_flags(pg.classified_records(pages), *pg.PAGE_COLUMNS, *more))
+    every_page = pg.pages_of(parsed)
+    classes = pg.one_of_each_page(every_page)
+    cutoff = materialize(pg.page_cutoff(classes))
+    records = parsed.where("pos IS NOT NULL").drop("page_status", "pages", "n_records", "total")
+    return pg.kept_only(records, cutoff.join(requests, "fetch_id"), pg.copied_pages(every_page)), classes, cutoff
+
+
 def extract_records(fetch_log: DataFrame, api_pages: DataFrame, run_date):
     """Plan the day's records without writing: (records with fault flags, classes, cutoff)."""
     day = F.lit(str(run_date)).cast("date")
     requests = fetch_log.where(F.col("run_date") == day).select("fetch_id", "run_date")
-    pages = api_pages.join(requests.select("fetch_id"), "fetch_id", "left_semi")
-    classes = materialize(pg.classify_pages(pages))
-    cutoff = materialize(pg.page_cutoff(classes))
-    recs = pg.kept_only(pg.unnest_records(pages), cutoff)
-    landed = fault_flags(recs, "record").join(requests, "fetch_id")
-    return landed, classes, cutoff
+    pages = pg.with_place(api_pages).join(requests.select("fetch_id"), "fetch_id", "left_semi")
+    return kept_records(pages, requests, "record")
 
 
 def extract_run(store: StarStore, fetch_log: DataFrame, api_pages: DataFrame, run_date) -> ExtractResult:
@@ -95,7 +101,9 @@ def strict_extract_run(store: StarStore, fetch_log: DataFrame, api_pages: DataFr
     written: failed requests with the page and the reason, and tasks without a
     sound attempt, which are to be fetched again.
     """
-    cutoff = materialize(pg.page_cutoff(pg.classify_pages(api_pages)))
+    parsed = materialize(pg.classified_records(api_pages).drop("record", "_keys", "_country_null"))
+    every_page = pg.pages_of(parsed)
+    cutoff = materialize(pg.page_cutoff(pg.one_of_each_page(every_page)))
     task = ["run_date", "indicator_id", "entity_codes"]
     attempts = fetch_log.join(cutoff.select("fetch_id", "pages_kept", "end_reason"), "fetch_id")
     sound = F.col("end_reason") == "complete"
@@ -106,7 +114,7 @@ def strict_extract_run(store: StarStore, fetch_log: DataFrame, api_pages: DataFr
     tasks.where("fetch_id IS NULL").select(*task).write.mode("overwrite").parquet(store.layer_path("strict_missing_tasks"))
 
     standing = tasks.where("fetch_id IS NOT NULL").select("fetch_id", "run_date")
-    records = pg.unnest_records(api_pages).select(*[c for c in EXTRACT_COLUMNS if c != "run_date"])
-    landed = pg.kept_only(records, cutoff).join(standing, "fetch_id").select(*EXTRACT_COLUMNS)
+    records = parsed.where("pos IS NOT NULL").select(*[c for c in EXTRACT_COLUMNS if c != "run_date"], "_place")
+    landed = pg.kept_only(records, cutoff.join(standing, "fetch_id"), pg.copied_pages(every_page)).select(*EXTRACT_COLUMNS)
     landed.write.mode("overwrite").partitionBy("run_date").parquet(store.layer_path("strict_bronze"))
     return store.read_layer("strict_bronze", landed.schema).select(*EXTRACT_COLUMNS)

@@ -135,7 +135,7 @@ def report_run(store: StarStore, run_date, periods=None, divisor: float = DEFAUL
     store.create_tables()
     fresh = materialize(period_pivot(store.read(DIMENSION), store.read(FACT), periods, divisor))
     merged = merge_report(store.read(REPORT), fresh, periods)
-    store.replace(REPORT, merged, store.run_path(f"report-{run_date}", "merged"))
+    store.replace(REPORT, merged)
     export = materialize(export_rows(fresh, periods))
     csv_path, json_path = write_exports(export, store.report_folder(run_date), single_file)
     return ReportResult(table=store.read(REPORT), export=export, csv_path=csv_path, json_path=json_path)

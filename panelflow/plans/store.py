@@ -2,12 +2,14 @@
 
 Layout under ``root``::
 
-    tables/country_dim, tables/gdp_fact, tables/pivot_gdp_report   catalog tables (parquet)
+    tables/<table>-<version>/                                      catalog tables (parquet), a folder for each version
     layers/<layer>/run_date=YYYY-MM-DD/                            bronze, silver, page classes
     reports/YYYY/MM/DD/gdp_report.csv.gz/, gdp_report.json.gz/     exported report files
     runs/<run>/                                                    staged results of one run
 
 Tables are registered in database ``database`` so SQL users can query them.
+A table that is replaced moves on to a new folder; its earlier ones stay until
+their owner removes them.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import period_list
@@ -59,9 +62,19 @@ class StarStore:
                 continue
             if not self.exists(name):
                 self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.table_name(name)} ({_ddl(schema)}) USING parquet")
+                self._switch(name, self._new_version(name, self.spark.createDataFrame([], schema)))
                 created.append(name)
         return created
 
+    def _new_version(self, name: str, rows: DataFrame) -> str:
+        path = f"{self.root}/tables/{name}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        return path
+
+    def _switch(self, name: str, path: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.table_name(name)} SET LOCATION '{path}'")
+        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+
     def drop_tables(self) -> dict:
         """Drop the three tables with their rows if present; returns which existed. Layers and reports stay.
 
@@ -95,17 +108,15 @@ class StarStore:
         df.select(*cols).write.insertInto(self.table_name(name))
         self.spark.catalog.refreshTable(f"{self.database}.{name}")
 
-    def replace(self, name: str, df: DataFrame, stage: str) -> None:
-        """Replace a table's rows: write ``df`` to a staging folder first, then overwrite from it.
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Replace a table's rows: write ``df`` to a new folder, then switch the table to it.
 
-        The target is rewritten only once the staged rows are complete, and
-        never while the plan that produced them still reads it.
+        The switch is a single change in the catalog, so a stop at any point
+        leaves the old rows or the new ones, and queries that still read the old
+        files can finish.
         """
-        cols = self.read(name).columns
-        df.select(*cols).write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        staged.select(*cols).write.mode("overwrite").insertInto(self.table_name(name), overwrite=True)
-        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        columns = [F.col(f.name).cast(f.dataType) for f in self.read(name).schema.fields]
+        self._switch(name, self._new_version(name, df.select(*columns)))
 
     def seed(self, tables: dict) -> None:
         """Fill freshly created tables from given DataFrames (e.g. tables of an earlier system)."""
@@ -137,7 +148,6 @@ class StarStore:
                 .parquet(self.layer_path(layer)))
 
     def read_partition(self, layer: str, run_date, schema: T.StructType) -> DataFrame:
-        from pyspark.sql import functions as F
         return self.read_layer(layer, schema).where(F.col("run_date") == F.lit(_iso(run_date)).cast("date"))
 
     def report_folder(self, run_date) -> str:

@@ -11,9 +11,8 @@ from ..operators.keys import assign_ordered_ids, next_id
 from ..operators.pivot import period_pivot
 from ..operators.records import current_values
 from ..session import materialize
-from ..sources import pages as pg
 from .daily import backfill_runs, failing_requests
-from .extract import fault_flags
+from .extract import kept_records
 from .report import report_run
 from .store import DIMENSION, FACT, StarStore
 
@@ -45,8 +44,7 @@ def refresh_stored_facts(store: StarStore, records: DataFrame, indicator: str =
     revised = changes.where("change = 'revised'").select(F.col("_id").alias("id"), *CELL, "value")
     added = assign_ordered_ids(changes.where("change = 'added'").select(*CELL, "value"), CELL, next_id(facts))
     rest = facts.join(changes.select(*CELL), CELL, "left_anti")
-    store.replace(FACT, rest.unionByName(revised).unionByName(added.select("id", *CELL, "value")),
-                  store.new_run_path("refresh", "facts"))
+    store.replace(FACT, rest.unionByName(revised).unionByName(added.select("id", *CELL, "value")))
     return changes.select("country_id", "iso3_code", "year", "change", "old_value", "value")
 
 
@@ -91,8 +89,8 @@ def merge_repeated_entities(store: StarStore) -> DataFrame:
         dim.join(members.where("id <> kept_id"), "id").join(moves, "id", "left")
         .select("id", "iso3_code", "kept_id", F.coalesce("_moved", F.lit(0)).cast("bigint").alias("facts_moved"),
                 F.coalesce("_removed", F.lit(0)).cast("bigint").alias("facts_removed")))
-    store.replace(FACT, merged, store.new_run_path("merge", "facts"))
-    store.replace(DIMENSION, dim.join(removed.select("id"), "id", "left_anti"), store.new_run_path("merge", "entities"))
+    store.replace(FACT, merged)
+    store.replace(DIMENSION, dim.join(removed.select("id"), "id", "left_anti"))
     return removed
 
 
@@ -103,8 +101,8 @@ def history_records(fetch_log: DataFrame, api_pages: DataFrame, landed: DataFram
     """
     requests = fetch_log.select("fetch_id", "run_date").join(api_pages.select("fetch_id"), "fetch_id", "left_semi")
     requests = materialize(requests)
-    cutoff = materialize(pg.page_cutoff(pg.classify_pages(api_pages)).join(requests, "fetch_id", "left_semi"))
-    records = materialize(fault_flags(pg.kept_only(pg.unnest_records(api_pages), cutoff)).join(requests, "fetch_id"))
+    kept, _, every_cutoff = kept_records(api_pages, requests)
+    records, cutoff = materialize(kept), every_cutoff.join(requests, "fetch_id", "left_semi")
     reasons = cutoff.select("fetch_id", F.col("end_reason").alias("reason"))
     failing = materialize(failing_requests(records, cutoff).join(reasons, "fetch_id").select(
         "fetch_id", F.when(F.col("reason") == "malformed", F.col("reason")).otherwise(F.lit("bad_record")).alias("reason")))

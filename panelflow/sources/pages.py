@@ -1,6 +1,6 @@
 """Raw API pages: classification, the paging cutoff and record unnesting.
 
-A page body is parsed once into a VARIANT (``try_parse_json``) and every
+A page body is parsed into a VARIANT (``try_parse_json``) and every
 check reads that value JVM-side; no Python touches a body. Pages are
 reduced to small classified rows before anything is shuffled, and the
 cutoff of a request is found by aggregation (first bad page, first
@@ -15,9 +15,12 @@ non-ok page is ``malformed`` fails and lands nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
+
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 PAGE_STATUSES = ("ok", "http_error", "empty", "malformed", "api_error", "no_page_count")
@@ -62,6 +65,10 @@ def _class_columns() -> list:
             total_int.alias("total")]
 
 
+def one_of_each_page(classes: DataFrame) -> DataFrame:
+    return classes.select("fetch_id", "page", "page_status", "pages", "n_records", "total").dropDuplicates(["fetch_id", "page"])
+
+
 def classify_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct ``(fetch_id, page)``: ``page_status``, ``pages``, ``n_records``, ``total``.
 
@@ -69,8 +76,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     narrow step) and the small classified rows are then de-duplicated.
     """
     parsed = parse_pages(pages.select("fetch_id", "page", "status", "body"))
-    return (parsed.select("fetch_id", "page", *_class_columns())
-            .dropDuplicates(["fetch_id", "page"]))
+    return one_of_each_page(parsed.select("fetch_id", "page", *_class_columns()))
 
 
 def page_cutoff(classes: DataFrame) -> DataFrame:
@@ -119,52 +125,95 @@ def page_cutoff(classes: DataFrame) -> DataFrame:
         F.when(F.col("pages_announced").isNull(), F.lit(False)).otherwise(changed).alias("count_changed"))
 
 
-def kept_only(records: DataFrame, cutoff: DataFrame) -> DataFrame:
-    """Of records of any pages, those that the paging loop keeps, for non-failed requests, each once.
+def with_place(pages: DataFrame) -> DataFrame:
+    """Pages with ``_place``, which tells the copies of a page apart: it stands for the row's place in its Parquet file.
 
-    Repeated page rows are copies, so their records are dropped by position.
+    Pages that do not come straight from Parquet files are stored first.
     """
-    keep = cutoff.where(~F.col("failed") & (F.col("pages_kept") > 0)).select("fetch_id", "pages_kept")
-    return (records.join(keep, "fetch_id")
-            .where((F.col("page") >= 1) & (F.col("page") <= F.col("pages_kept")))
-            .dropDuplicates(["fetch_id", "page", "pos"])
-            .drop("pages_kept"))
+    if "_place" in pages.columns:
+        return pages
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
+    try:
+        return pages.select("*", place)
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNRESOLVED_COLUMN.WITH_SUGGESTION", "UNRESOLVED_COLUMN.WITHOUT_SUGGESTION", "FIELD_NOT_FOUND"):
+            raise
+        return materialize(pages).select("*", place)
 
 
-def unnest_records(pages: DataFrame) -> DataFrame:
-    """One row per element of each page's record list, with the fields later steps read.
+def copied_pages(pages: DataFrame) -> DataFrame:
+    """``fetch_id, _copies`` of requests with repeated pages: for each such page, the place of the copy that counts."""
+    copied = (pages.groupBy("fetch_id", "page").agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_first"))
+              .where("_rows > 1"))
+    return copied.groupBy("fetch_id").agg(F.map_from_entries(F.collect_list(F.struct("page", "_first"))).alias("_copies"))
 
-    This comes before any join, so that no body is ever sorted or shuffled.
-    Also returns ``_rec`` (the record as VARIANT) for fault checks.
+
+def kept_only(records: DataFrame, cutoff: DataFrame, copies: DataFrame) -> DataFrame:
+    """Of records of any pages, those that the paging loop keeps, for non-failed requests, each once.
+
+    A repeated page counts once, by its place, so no record takes part in a
+    de-duplication. Columns of ``cutoff`` beyond its own go to the records.
     """
-    recs = F.try_variant_get(F.try_parse_json(F.col("body")), "$[1]", "array<variant>")
-    exploded = pages.select("fetch_id", "page", F.posexplode(recs).alias("pos", "_rec"))
+    own = ("end_reason", "failed", "pages_present", "pages_announced", "total_announced", "count_changed")
+    keep = cutoff.where(~F.col("failed") & (F.col("pages_kept") > 0)).drop(*own).join(copies, "fetch_id", "left")
+    counts = F.coalesce(F.element_at("_copies", F.col("page")), F.col("_place"))
+    return (records.join(keep, "fetch_id")
+            .where((F.col("page") >= 1) & (F.col("page") <= F.col("pages_kept")) & (F.col("_place") == counts))
+            .drop("pages_kept", "_copies", "_place"))
+
+
+def _record_columns() -> list:
+    """The fields of a record that later steps read, ``record`` as text, and what fault checks need."""
     r = F.col("_rec")
-    return exploded.select(
-        "fetch_id", "page", F.col("pos").cast("int").alias("pos"),
+    return [
         F.try_variant_get(r, "$.indicator.id", "string").alias("indicator_id"),
         F.try_variant_get(r, "$.country.value", "string").alias("country_name"),
         F.try_variant_get(r, "$.countryiso3code", "string").alias("countryiso3code"),
         F.try_variant_get(r, "$.date", "string").alias("date"),
         F.try_variant_get(r, "$.value", "double").alias("value"),
         F.to_json(r).alias("record"),
-        _record_keys(r).alias("_keys"),
+        F.map_keys(F.try_variant_get(r, "$", "map<string,variant>")).alias("_keys"),
         F.is_variant_null(F.try_variant_get(r, "$.country", "variant")).alias("_country_null"),
-    )
+    ]
+
 
+def unnest_records(pages: DataFrame) -> DataFrame:
+    """One row per element of each page's record list, with the fields later steps read.
 
-def _record_keys(r):
-    return F.map_keys(F.try_variant_get(r, "$", "map<string,variant>"))
+    This comes before any join, so that no body is ever sorted or shuffled.
+    """
+    recs = F.try_variant_get(F.try_parse_json(F.col("body")), "$[1]", "array<variant>")
+    return (with_place(pages).select("fetch_id", "page", "_place", F.posexplode(recs).alias("pos", "_rec"))
+            .select("fetch_id", "page", "_place", "pos", *_record_columns()))
+
+
+PAGE_COLUMNS = ("page_status", "pages", "n_records", "total", "_place")
+
+
+def classified_records(pages: DataFrame) -> DataFrame:
+    """Records as by ``unnest_records`` with their page's class, from one parse of each body.
+
+    A page without records has one row, whose ``pos`` is null. For jobs that
+    write: store the result, then take classes, copies and records from it.
+    """
+    recs = F.try_variant_get("_v", "$[1]", "array<variant>")
+    classed = parse_pages(with_place(pages)).select("fetch_id", "page", "_place", *_class_columns(), recs.alias("_recs"))
+    return (classed.select("fetch_id", "page", *PAGE_COLUMNS, F.posexplode_outer("_recs").alias("pos", "_rec"))
+            .select("fetch_id", "page", *PAGE_COLUMNS, "pos", *_record_columns()))
+
+
+def pages_of(records: DataFrame) -> DataFrame:
+    """The pages of stored ``classified_records``, copies included, with their classes."""
+    return records.where("coalesce(pos, 0) = 0").select("fetch_id", "page", *PAGE_COLUMNS)
 
 
 def page_records(fetch_log: DataFrame, pages: DataFrame) -> DataFrame:
     """Records of every kept page of every non-failed request, with the request's run date."""
-    classes = classify_pages(pages)
-    cutoff = page_cutoff(classes)
-    recs = kept_only(unnest_records(pages).select(
-        "fetch_id", "page", "pos", "indicator_id", "country_name", "countryiso3code", "date", "value"), cutoff)
-    runs = fetch_log.select("fetch_id", "run_date")
-    return recs.join(runs, "fetch_id", "left").select(
+    pages = with_place(pages)
+    cutoff = page_cutoff(classify_pages(pages)).join(fetch_log.select("fetch_id", "run_date"), "fetch_id", "left")
+    recs = unnest_records(pages).select(
+        "fetch_id", "page", "_place", "pos", "indicator_id", "country_name", "countryiso3code", "date", "value")
+    return kept_only(recs, cutoff, copied_pages(pages)).select(
         "fetch_id", "run_date", "page", "pos", "indicator_id", "country_name",
         "countryiso3code", "date", "value")
 
@@ -187,8 +236,8 @@ def fetch_completeness(pages: DataFrame) -> DataFrame:
 
 def raw_record_faults(pages: DataFrame, expected_keys) -> DataFrame:
     """Records of kept pages with a missing value key, a null country or unexpected keys."""
-    classes = classify_pages(pages)
-    cutoff = page_cutoff(classes)
+    pages = with_place(pages)
+    cutoff = page_cutoff(classify_pages(pages))
     recs = unnest_records(pages)
     keys = F.coalesce(F.col("_keys"), F.array().cast("array<string>"))
     allowed = F.array(*[F.lit(k) for k in expected_keys])
@@ -196,8 +245,8 @@ def raw_record_faults(pages: DataFrame, expected_keys) -> DataFrame:
         F.when(~F.array_contains(keys, "value"), F.lit("no_value_key")),
         F.when(~F.array_contains(keys, "country") | F.col("_country_null"), F.lit("null_country")),
         F.when(F.size(F.array_except(keys, allowed)) > 0, F.lit("extra_key"))))
-    found = recs.select("fetch_id", "page", "pos", faults.alias("_faults")).where(F.size("_faults") > 0)
-    return kept_only(found, cutoff).select("fetch_id", "page", "pos", F.explode("_faults").alias("fault"))
+    found = recs.select("fetch_id", "page", "_place", "pos", faults.alias("_faults")).where(F.size("_faults") > 0)
+    return kept_only(found, cutoff, copied_pages(pages)).select("fetch_id", "page", "pos", F.explode("_faults").alias("fault"))
 
 
 # DuckDB statements stating the same results. The cutoff is stated as an

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import materialize
 from ..sources import pages as pg
 from ..sources.tables import API_PAGES
 from .common import read_batches, run_to_completion, table_stream, write_batch
@@ -33,13 +34,15 @@ def _emit(spark, root: str, fetch_log: DataFrame, fetch_ids: DataFrame, batch_id
           close_missing: bool) -> None:
     p = _paths(root)
     raw = read_batches(spark, p["raw"], API_PAGES)
-    pages = raw.join(fetch_ids, "fetch_id", "left_semi")
-    cutoff = pg.page_cutoff(pg.classify_pages(pages))
+    pages = pg.with_place(raw).join(fetch_ids, "fetch_id", "left_semi")
+    parsed = materialize(pg.classified_records(pages).drop("record", "_keys", "_country_null"))
+    every_page = pg.pages_of(parsed)
+    cutoff = pg.page_cutoff(pg.one_of_each_page(every_page))
     decided_before = read_batches(spark, p["decided"], DECIDED_SCHEMA, but=batch_id)
     final = cutoff if close_missing else cutoff.where(F.col("end_reason") != "missing")
     final = final.join(decided_before, "fetch_id", "left_anti")
-    recs = pg.kept_only(pg.unnest_records(pages), final)
-    out = recs.join(fetch_log.select("fetch_id", "run_date"), "fetch_id", "left").select(
+    dated = final.join(fetch_log.select("fetch_id", "run_date"), "fetch_id", "left")
+    out = pg.kept_only(parsed.where("pos IS NOT NULL"), dated, pg.copied_pages(every_page)).select(
         "fetch_id", "run_date", "page", "pos", "indicator_id", "country_name",
         "countryiso3code", "date", "value")
     write_batch(out, p["bronze"], batch_id, partition_by=["run_date"])

@@ -46,6 +46,13 @@ def test_page_bodies_are_neither_sorted_nor_shuffled(spark):
     assert moved and not any("body" in line for line in moved), plan
 
 
+@pytest.mark.parametrize("name", ["page_records", "raw_record_faults"])
+def test_records_are_not_compared_to_find_copied_pages(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, scale("sf0.01")))
+    compared = [line for line in plan.splitlines() if "Aggregate(" in line]
+    assert compared and not any(column in line for line in compared for column in ("pos#", "countryiso3code#", "_faults#")), plan
+
+
 @pytest.mark.parametrize("name", ["coverage_by_entity", "missing_year_estimate", "name_history", "pivot_as_of", "filled_panel",
                                   "estimate_backtest"])
 def test_landed_records_are_read_once(spark, name):

@@ -121,6 +121,35 @@ def test_dropped_tables_lose_their_rows(spark, store):
     assert [store.read(name).count() for name in ("country_dim", "gdp_fact", "pivot_gdp_report")] == [0, 0, 0]
 
 
+def stop(*_):
+    raise KeyboardInterrupt
+
+
+def test_a_stop_while_replacing_a_table_leaves_its_old_rows(spark, store, monkeypatch):
+    # Made-up entities for the test.
+    old, new = ([(i, name, None) for i in range(3)] for name in ("old", "new"))
+    schema = "id long, name string, iso3_code string"
+    store.append("country_dim", spark.createDataFrame(old, schema))
+    reader = store.read("country_dim")
+
+    with pytest.raises(Exception, match="stopped"):
+        store.replace("country_dim", reader.withColumn("name", F.when(F.col("id") == 2, F.raise_error(F.lit("stopped"))).otherwise("new")))
+    assert {r["name"] for r in store.read("country_dim").collect()} == {"old"}
+
+    with monkeypatch.context() as patched:
+        patched.setattr(StarStore, "_switch", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.replace("country_dim", spark.createDataFrame(new, schema))
+    assert {r["name"] for r in store.read("country_dim").collect()} == {"old"}
+
+    store.replace("country_dim", spark.createDataFrame(new, schema))
+    assert {r["name"] for r in store.read("country_dim").collect()} == {"new"}
+    store.append("country_dim", spark.createDataFrame([(3, "later", None)], schema))
+    assert store.read("country_dim").count() == 4
+    # A query that began before the switch still finds its files.
+    assert {r["name"] for r in reader.collect()} == {"old"}
+
+
 def test_codes_equal_after_padding_share_one_report_row(spark):
     cells = [1.0] * 5
     fresh = spark.createDataFrame([(5, "late", "AB ", *cells), (3, "early", "AB", *cells), (8, "x", None, *cells), (9, "y", None, *cells)],

@@ -9,9 +9,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelflow import jobs
+from panelflow.config import DEFAULT_PERIODS
 from panelflow.operators import pivot
 from panelflow.operators.records import flat_records
 from panelflow.plans.daily import backfill_runs
+from panelflow.plans.report import merge_report
 from panelflow.plans.store import StarStore
 from panelflow.sources.tables import read_table
 from panelflow.streaming import pages as page_streaming
@@ -73,14 +75,19 @@ def test_page_stream_equals_page_records(spark):
     assert _sorted(got) == _sorted(jobs.page_records(spark, folder))
 
 
-def test_report_refresh_equals_pivot(spark):
+def test_report_refresh_equals_pivot(spark, new_store):
     folder = odd_dir()
+    store = new_store()
     dim, fact = read_table(spark, folder, "country_dim"), read_table(spark, folder, "gdp_fact")
     src = _split(fact, "year", 3)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    streaming_report_refresh(spark, src, dim, f"{root}/snap", f"{root}/ck", max_files_per_trigger=1)
+    streaming_report_refresh(store, src, dim, f"{root}/snap", f"{root}/ck", max_files_per_trigger=1)
     got = read_report(spark, f"{root}/snap", dim)
     assert _sorted(got) == _sorted(pivot.period_pivot(dim, fact))
+    # The report table has the same rows, though its ids follow the order in which entities came up.
+    published = store.read("pivot_gdp_report")
+    assert _sorted(published.drop("id")) == _sorted(merge_report(published.limit(0), got, DEFAULT_PERIODS).drop("id"))
+    assert published.count() == published.select("id").distinct().count() > 0
 
 
 def _split_by_landing(df, parts):
@@ -137,8 +144,9 @@ def test_page_stream_stopped_before_its_commit_loses_and_repeats_nothing(spark,
     assert _sorted(read_landed(spark, root)) == _sorted(jobs.page_records(spark, folder))
 
 
-def test_report_stream_replays_a_batch_from_the_snapshot_before_it(spark, monkeypatch):
+def test_report_stream_replays_a_batch_from_the_snapshot_before_it(spark, new_store, monkeypatch):
     folder = odd_dir()
+    store = new_store()
     dim, fact = read_table(spark, folder, "country_dim"), read_table(spark, folder, "gdp_fact")
     src = _split(fact, "year", 2)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -152,8 +160,8 @@ def test_report_stream_replays_a_batch_from_the_snapshot_before_it(spark, monkey
 
     monkeypatch.setattr(report_streaming, "publish_version", stopping)
     with pytest.raises(Exception, match="Stopped"):
-        streaming_report_refresh(spark, src, dim, f"{root}/snap", f"{root}/ck", max_files_per_trigger=1)
-    streaming_report_refresh(spark, src, dim, f"{root}/snap", f"{root}/ck", max_files_per_trigger=1)
+        streaming_report_refresh(store, src, dim, f"{root}/snap", f"{root}/ck", max_files_per_trigger=1)
+    streaming_report_refresh(store, src, dim, f"{root}/snap", f"{root}/ck", max_files_per_trigger=1)
     assert _sorted(read_report(spark, f"{root}/snap", dim)) == _sorted(pivot.period_pivot(dim, fact))
 
 
