@@ -381,6 +381,16 @@ def strict_extract_run(spark, folder):
     return run(store, read_table(spark, folder, "fetch_log"), read_table(spark, folder, "api_pages"))
 
 
+def api_page_fetch(spark, folder):
+    """All requests that have raw pages fetched anew, with those pages as the API's answers."""
+    from .session import new_workspace
+    from .sources.api import fetch_pages, stored_answers
+    raw = read_table(spark, folder, "api_pages")
+    requests = read_table(spark, folder, "fetch_log").join(raw.select("fetch_id"), "fetch_id", "left_semi")
+    fetched = fetch_pages(requests, stored_answers(raw), new_workspace(spark, "fetch"))
+    return fetched.pages.drop("fetched_at")
+
+
 def _export_rows(spark, folder):
     from .plans.report import export_rows
     from .session import materialize

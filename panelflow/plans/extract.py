@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources import pages as pg
 from ..session import materialize
+from ..sources import pages as pg
+from ..sources.day_files import read_day_files
 from .store import StarStore
 
 BRONZE_LAYER = "bronze"
 PAGE_CLASS_LAYER = "page_status"
 FAILED_LAYER = "failed_requests"
+ARCHIVE_LAYER = "imported_day_files"
 
 EXTRACT_COLUMNS = ("fetch_id", "run_date", "page", "pos", "indicator_id", "country_name",
                    "countryiso3code", "date", "value")
@@ -118,3 +120,14 @@ def strict_extract_run(store: StarStore, fetch_log: DataFrame, api_pages: DataFr
     landed = pg.kept_only(records, cutoff.join(standing, "fetch_id"), pg.copied_pages(every_page)).select(*EXTRACT_COLUMNS)
     landed.write.mode("overwrite").partitionBy("run_date").parquet(store.layer_path("strict_bronze"))
     return store.read_layer("strict_bronze", landed.schema).select(*EXTRACT_COLUMNS)
+
+
+def import_day_files(store: StarStore, root: str) -> DataFrame:
+    """Take over an archive of daily files: land their records by run date and return them.
+
+    Run dates that the archive has are replaced, others stay.
+    """
+    records = read_day_files(store.spark, root)
+    (records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy("run_date").parquet(store.layer_path(ARCHIVE_LAYER)))
+    return store.read_layer(ARCHIVE_LAYER, records.schema)
