@@ -1,16 +1,17 @@
 """A log-bilinear language model, trained with noise-contrastive estimation.
 
 The model predicts a token from the vectors of the two tokens before it: their
-sum, weighted by place, is multiplied with every candidate's vector. It knows a
-few hundred candidates, the most frequent words and groups of the others by
-their endings. So matrix products give the normalised probabilities of all
-candidates after all pairs once, and scoring a text looks them up. Within a
-group, a word has the share that its count gives.
-
-Spark counts words and triples of candidates over all training documents.
-Training draws from the counted triples, so it sees the whole corpus at a cost
-that doesn't grow with it: several tasks train on a share of the triples each,
-from the same start, and the mean of their parameters is the model.
+sum, weighted by place, is multiplied with every candidate's vector. It first
+predicts a class: one of the most frequent words, or a group of words with like
+endings. Then it predicts the word within the group by the words' own vectors.
+Both are normalised exactly, by matrix products: for classes after all pairs
+once, within groups for each token. Words beyond some thousand are a group's
+rest, in which they have the share that their count gives.
+
+Spark counts all words and hands out the training documents. Each task makes a
+pass over its share, and the mean of the tasks' parameters is where the next
+round starts, with other documents. So the model learns from every token, and
+the number of tasks grows with the corpus.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ from ..session import materialize
 END = b"\n"  # no word has white space
 FREQUENT, ENDINGS = 192, 64
 CLASSES = FREQUENT + ENDINGS
-DIMENSIONS, NOISE, BATCH = 16, 32, 2048
-TRAINERS, STEPS = 6, 1500
+OWN_WORDS = 8128
+NUMBERS = OWN_WORDS + ENDINGS  # words with own vectors, then the rest of each group
+DIMENSIONS, NOISE, GROUP_NOISE, BATCH = 16, 32, 8, 2048
+ROUNDS, SHARE, LEAST = 3, 1 << 22, 3_000_000
 KNOWN_WORDS = 200_000
 PUNCTUATION = b".,;:!?*$%&#\"')("
 
@@ -43,8 +46,8 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), END]
 
 
-def ending_class(word: bytes) -> int:
-    return FREQUENT + crc32(word.rstrip(PUNCTUATION)[-3:]) % ENDINGS
+def ending_group(word: bytes) -> int:
+    return crc32(word.rstrip(PUNCTUATION)[-3:]) % ENDINGS
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -64,142 +67,220 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """The most frequent words with their counts, and the totals of all."""
+    """The end and the most frequent words, with their counts, and the totals of each group's rest."""
 
     words: list[bytes]
     counts: np.ndarray
-    tokens: int
-    distinct: int
-    class_tokens: np.ndarray
-    class_words: np.ndarray
+    rest_tokens: np.ndarray
+    rest_words: np.ndarray
 
     def __post_init__(self):
+        own = self.words[:OWN_WORDS]
+        groups = np.fromiter(map(ending_group, self.words), np.int64, len(self.words))
         self.places = {word: i for i, word in enumerate(self.words)}
-        self.classes = np.array([i if i < FREQUENT else ending_class(w) for i, w in enumerate(self.words)], np.int64)
+        self.numbers = np.where(np.arange(len(groups)) < OWN_WORDS, np.arange(len(groups)), OWN_WORDS + groups)
+        self.number_tokens = np.zeros(NUMBERS)
+        self.number_tokens[:len(own)] = self.counts[:OWN_WORDS]
+        self.number_tokens[OWN_WORDS:] = self.rest_tokens
+        self.classes = np.concatenate([np.arange(FREQUENT), np.full(OWN_WORDS - FREQUENT, FREQUENT), np.arange(FREQUENT, CLASSES)])
+        self.classes[FREQUENT:len(own)] += groups[FREQUENT:OWN_WORDS]
+        self.tokens = int(self.number_tokens.sum())
+        self.distinct = len(own) + int(self.rest_words.sum())
 
     def look_up(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """(place in ``words`` or -1, class) of each token."""
+        """(place in ``words`` or -1, number for the model) of each token."""
         places = np.fromiter(map(self.places.get, tokens, repeat(-1)), np.int64, len(tokens))
-        classes = self.classes[places] if len(self.words) else np.zeros(len(tokens), np.int64)
+        numbers = self.numbers[places] if len(self.words) else np.zeros(len(tokens), np.int64)
         for i in np.flatnonzero(places < 0):
-            classes[i] = ending_class(tokens[i])
-        return places, classes
+            numbers[i] = OWN_WORDS + ending_group(tokens[i])
+        return places, numbers
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     """At most KNOWN_WORDS words come to the driver."""
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    top = counts.orderBy(F.col("word") != F.lit(bytearray(END)), F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
     words, numbers = top["word"].to_pylist(), top["n"].to_numpy()
 
-    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, n, w = set(words[:FREQUENT]), np.zeros(CLASSES), np.zeros(CLASSES)
+    def rests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, n, w = set(words[:OWN_WORDS]), np.zeros(ENDINGS), np.zeros(ENDINGS)
         for batch in batches:
-            pairs = [(ending_class(x), c) for x, c in zip(batch["word"].to_pylist(), batch["n"].to_pylist()) if x not in frequent]
+            pairs = [(ending_group(x), c) for x, c in zip(batch["word"].to_pylist(), batch["n"].to_pylist()) if x not in own]
             at, c = np.array(pairs, np.int64).reshape(-1, 2).T
-            n += np.bincount(at, c, CLASSES)
-            w += np.bincount(at, minlength=CLASSES)
-        yield pa.record_batch({"class": np.arange(CLASSES), "n": n.astype(np.int64), "w": w.astype(np.int64)})
+            n += np.bincount(at, c, ENDINGS)
+            w += np.bincount(at, minlength=ENDINGS)
+        yield pa.record_batch({"group": np.arange(ENDINGS), "n": n.astype(np.int64), "w": w.astype(np.int64)})
 
-    rows = counts.mapInArrow(classes, "class long, n long, w long").groupBy("class").agg(F.sum("n"), F.sum("w")).collect()
-    totals = np.zeros((CLASSES, 2), np.int64)
-    for k, n, w in rows:
+    totals = np.zeros((ENDINGS, 2), np.int64)
+    for k, n, w in counts.mapInArrow(rests, "group long, n long, w long").groupBy("group").agg(F.sum("n"), F.sum("w")).collect():
         totals[k] = n, w
-    totals[:len(words[:FREQUENT]), 0] = numbers[:FREQUENT]
-    return Vocabulary(words, numbers, int(totals[:, 0].sum()), int(totals[:, 1].sum()) + len(words[:FREQUENT]), totals[:, 0], totals[:, 1])
-
-
-def class_triples(classes: np.ndarray) -> np.ndarray:
-    """A number for each token that stands for its class and the two before it; before a text stand ends."""
-    padded = np.concatenate([classes[-1:], classes[-1:], classes]).astype(np.int64)
-    return (padded[:-2] * CLASSES + padded[1:-1]) * CLASSES + padded[2:]
+    return Vocabulary(words, numbers, totals[:, 0], totals[:, 1])
 
 
 class LogBilinear:
-    """Vectors of context tokens and of candidates, weights of the two places, and a bias for each candidate."""
-
-    shapes = ((CLASSES, DIMENSIONS), (CLASSES, DIMENSIONS), (2, DIMENSIONS), (CLASSES,))
-
-    def __init__(self, class_tokens: np.ndarray):
-        random = np.random.default_rng(11)
-        self.noise = (class_tokens + 0.1) / (class_tokens + 0.1).sum()
-        parts = [random.normal(0, 0.1, self.shapes[0]), random.normal(0, 0.1, self.shapes[1]),
-                 np.full(self.shapes[2], 0.5), np.log(self.noise)]
+    """Vectors of context tokens and of classes, weights of the two places, vectors of words within groups, and biases."""
+
+    shapes = ((CLASSES, DIMENSIONS), (CLASSES, DIMENSIONS), (2, DIMENSIONS), (CLASSES,), (NUMBERS, DIMENSIONS), (NUMBERS,))
+
+    def __init__(self, classes: np.ndarray, number_tokens: np.ndarray):
+        self.classes, random = classes, np.random.default_rng(11)
+        counts = number_tokens + 0.1
+        of_class = np.bincount(classes, counts, CLASSES)
+        self.noise, self.share = of_class / of_class.sum(), counts / of_class[classes]
+        # Numbers by class; within a class, each has a stretch as long as its share, which noise is drawn from.
+        self.members = np.argsort(classes, kind="stable")
+        self.starts = np.searchsorted(classes[self.members], np.arange(CLASSES + 1))
+        self.stretches = np.cumsum(self.share[self.members])
+        self.places = np.empty(NUMBERS, np.int64)
+        self.places[self.members] = np.arange(NUMBERS) - self.starts[classes[self.members]]
+        parts = [random.normal(0, 0.1, self.shapes[0]), random.normal(0, 0.1, self.shapes[1]), np.full(self.shapes[2], 0.5),
+                 np.log(self.noise), np.zeros(self.shapes[4]), np.log(self.share)]
         self.parts = [part.astype(np.float32) for part in parts]
-
-    def train(self, triples: np.ndarray, counts: np.ndarray, steps: int = STEPS, rate: float = 0.1) -> None:
-        """Noise-contrastive steps with AdaGrad, on triples drawn as often as they were counted."""
-        random = np.random.default_rng(13)
-        squares = [np.full(part.shape, 1e-2, np.float32) for part in self.parts]
-        vectors, candidates, places, bias = self.parts
+        self.squares = [np.full(part.shape, 1e-6, np.float32) for part in parts]
+        self.random = np.random.default_rng(13)
+
+    def contexts(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The classes of the two tokens before each one, for texts in a row, each closed by an end. Before a text stand ends."""
+        classes, end = self.classes[numbers], self.classes[numbers[-1:]]
+        before = np.concatenate([end, classes[:-1]])
+        return np.where(np.concatenate([numbers[-1:], numbers[:-1]]) == numbers[-1], end, np.concatenate([end, before[:-1]])), before
+
+    def learn(self, numbers: np.ndarray) -> None:
+        """One pass over the tokens of some texts, in random order."""
+        first, second = self.contexts(numbers)
+        order = self.random.permutation(len(numbers))
+        for at in range(0, len(order), BATCH):
+            some = order[at:at + BATCH]
+            self._step(np.stack([first[some], second[some]], axis=1), numbers[some])
+
+    def _step(self, context: np.ndarray, numbers: np.ndarray, rate: float = 0.1) -> None:
+        """A noise-contrastive step with AdaGrad."""
+        vectors, candidates, places, bias, words, word_bias = self.parts
+        gradients = [np.zeros_like(part) for part in self.parts]
+        target, noise = self.classes[numbers], self.random.choice(CLASSES, NOISE, p=self.noise)
         log_noise = np.log(NOISE * self.noise).astype(np.float32)
-        up_to = np.cumsum(counts)
-        for _ in range(steps):
-            drawn = triples[np.searchsorted(up_to, random.integers(0, up_to[-1], BATCH), side="right")]
-            context = np.stack([drawn // CLASSES**2, drawn // CLASSES % CLASSES], axis=1)
-            target, noise = drawn % CLASSES, random.choice(CLASSES, NOISE, p=self.noise)
-            before = vectors[context]
-            state = (before * places).sum(axis=1)
-            odds = (state * candidates[target]).sum(axis=1) + bias[target] - log_noise[target]
-            noise_odds = state @ candidates[noise].T + bias[noise] - log_noise[noise]
-            pull, push = 1 / (1 + np.exp(odds)), -1 / (1 + np.exp(-noise_odds))
-            to_state = pull[:, None] * candidates[target] + push @ candidates[noise]
-            gradients = [np.zeros_like(part) for part in self.parts]
-            np.add.at(gradients[0], context, to_state[:, None, :] * places)
-            np.add.at(gradients[1], target, pull[:, None] * state)
-            np.add.at(gradients[1], noise, push.T @ state)
-            gradients[2] += (to_state[:, None, :] * before).sum(axis=0)
-            np.add.at(gradients[3], target, pull)
-            np.add.at(gradients[3], noise, push.sum(axis=0))
-            for part, gradient, square in zip(self.parts, gradients, squares):
-                gradient /= BATCH
-                square += gradient * gradient
-                part += rate * gradient / np.sqrt(square)
-
-    def log_probabilities(self) -> np.ndarray:
-        """The log10 probability of every candidate after every pair, in the order of ``class_triples``."""
-        vectors, candidates, places, bias = self.parts
+        before = vectors[context]
+        state = (before * places).sum(axis=1)
+        odds = (state * candidates[target]).sum(axis=1) + bias[target] - log_noise[target]
+        noise_odds = state @ candidates[noise].T + bias[noise] - log_noise[noise]
+        pull, push = 1 / (1 + np.exp(odds)), -1 / (1 + np.exp(-noise_odds))
+        to_state = pull[:, None] * candidates[target] + push @ candidates[noise]
+        _add(gradients[1], target, pull[:, None] * state)
+        np.add.at(gradients[1], noise, push.T @ state)
+        gradients[3] += np.bincount(target, pull, CLASSES).astype(np.float32)
+        np.add.at(gradients[3], noise, push.sum(axis=0))
+
+        # Within groups, the noise is the same for all tokens of a group.
+        grouped = np.flatnonzero(target >= FREQUENT)
+        word, group, inner = numbers[grouped], target[grouped] - FREQUENT, state[grouped]
+        drawn = np.arange(FREQUENT, CLASSES)[:, None] + self.random.random((ENDINGS, GROUP_NOISE))
+        drawn = self.members[np.minimum(np.searchsorted(self.stretches, drawn), self.starts[FREQUENT + 1:, None] - 1)]
+        log_share = np.log(GROUP_NOISE * self.share).astype(np.float32)
+        odds = (inner * words[word]).sum(axis=1) + word_bias[word] - log_share[word]
+        others = words[drawn][group]
+        noise_odds = np.matmul(others, inner[:, :, None])[:, :, 0] + (word_bias - log_share)[drawn][group]
+        pull, push = 1 / (1 + np.exp(odds)), -1 / (1 + np.exp(-noise_odds))
+        to_state[grouped] += pull[:, None] * words[word] + np.matmul(push[:, None, :], others)[:, 0]
+        _add(gradients[4], word, pull[:, None] * inner)
+        pushed = np.zeros((ENDINGS, GROUP_NOISE * DIMENSIONS), np.float32)
+        _add(pushed, group, (push[:, :, None] * inner[:, None, :]).reshape(len(group), GROUP_NOISE * DIMENSIONS))
+        np.add.at(gradients[4], drawn.ravel(), pushed.reshape(-1, DIMENSIONS))
+        gradients[5] += np.bincount(word, pull, NUMBERS).astype(np.float32)
+        totals = np.zeros((ENDINGS, GROUP_NOISE), np.float32)
+        _add(totals, group, push)
+        np.add.at(gradients[5], drawn.ravel(), totals.ravel())
+
+        _add(gradients[0], context.ravel(), (to_state[:, None, :] * places).reshape(-1, DIMENSIONS))
+        gradients[2] += (to_state[:, None, :] * before).sum(axis=0)
+        for part, gradient, square in zip(self.parts, gradients, self.squares):
+            gradient /= len(numbers)
+            square += gradient * gradient
+            part += rate * gradient / np.sqrt(square)
+
+    def values(self) -> np.ndarray:
+        return np.concatenate([part.ravel() for part in self.parts + self.squares])
+
+    def set_values(self, values: np.ndarray) -> None:
+        ends = np.cumsum([0, *(part.size for part in self.parts + self.squares)])
+        cut = [values[a:b].reshape(shape).astype(np.float32) for a, b, shape in zip(ends, ends[1:], self.shapes * 2)]
+        self.parts, self.squares = cut[:len(self.shapes)], cut[len(self.shapes):]
+
+    def class_table(self) -> np.ndarray:
+        """The log probability of every class (last axis) after every pair of classes."""
+        vectors, candidates, places, bias, *_ = self.parts
         table = np.empty((CLASSES, CLASSES, CLASSES), np.float32)
         for first in range(CLASSES):
-            scores = (vectors[first] * places[0] + vectors * places[1]) @ candidates.T + bias
-            table[first] = scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return table.ravel() / np.float32(np.log(10))
-
-
-def train_model(classed: DataFrame, words: Vocabulary) -> LogBilinear:
-    """Train on the triples of all texts; ``classes`` holds a text's classes as bytes."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            triples = [class_triples(np.frombuffer(text.as_buffer(), np.uint8)) for text in batch["classes"]]
-            triple, n = np.unique(np.concatenate([np.zeros(0, np.int64), *triples]), return_counts=True)
-            yield pa.record_batch({"triple": triple, "n": n})
+            table[first] = _normalised((vectors[first] * places[0] + vectors * places[1]) @ candidates.T + bias)
+        return table
+
+    def log_probabilities(self, numbers: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token of some texts, given ``class_table``."""
+        vectors, _, places, _, words, word_bias = self.parts
+        (first, second), classes = self.contexts(numbers), self.classes[numbers]
+        found = table[first, second, classes].astype(float)
+        by_class = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[by_class], np.arange(FREQUENT, CLASSES + 1))
+        for group, (a, b) in enumerate(zip(ends, ends[1:]), FREQUENT):
+            members = self.members[self.starts[group]:self.starts[group + 1]]
+            for at in range(a, b, BATCH):
+                some = by_class[at:min(at + BATCH, b)]
+                state = vectors[first[some]] * places[0] + vectors[second[some]] * places[1]
+                scores = _normalised(state @ words[members].T + word_bias[members])
+                found[some] += scores[np.arange(len(some)), self.places[numbers[some]]]
+        return found / np.log(10)
+
+
+def _add(sums: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the sum at its place."""
+    if len(at):
+        order = np.argsort(at, kind="stable")
+        sorted_at = at[order]
+        starts = np.flatnonzero(np.concatenate([[True], sorted_at[1:] != sorted_at[:-1]]))
+        sums[sorted_at[starts]] += np.add.reduceat(rows[order], starts, axis=0)
+
+
+def _normalised(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(axis=1, keepdims=True)
+    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+
+
+def _joined(texts: pa.Array) -> np.ndarray:
+    return np.concatenate([np.zeros(0, np.uint16), *(np.frombuffer(text.as_buffer(), np.uint16) for text in texts)]).astype(np.int64)
+
+
+def train_model(texts: DataFrame, words: Vocabulary) -> LogBilinear:
+    """Train on all tokens of stored texts, given as ``row`` and ``numbers``; small corpora are gone over several times."""
+    model = LogBilinear(words.classes, words.number_tokens)
+    if not words.tokens:
+        return model
+    passes, tasks = -(-LEAST // words.tokens), -(-words.tokens // (ROUNDS * SHARE))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("triple", pa.int64()), ("n", pa.int64())]))
-        model = LogBilinear(class_tokens)
-        if len(table):
-            model.train(table["triple"].to_numpy(), table["n"].to_numpy())
-            values = np.concatenate([part.ravel() for part in model.parts]).astype(float)
-            yield pa.record_batch({"at": np.arange(len(values)), "value": values})
-
-    class_tokens = words.class_tokens
-    triples = classed.select("classes").mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
-    # Any even share will do, so triples are dealt in turn: every trainer costs the same, whatever the number of partitions.
-    means = (triples.repartition(TRAINERS).mapInArrow(fit, "at long, value double")
-             .groupBy("at").agg(F.avg("value")).collect())
-    model = LogBilinear(class_tokens)
-    values = np.concatenate([part.ravel() for part in model.parts])
-    for at, mean in means:
-        values[at] = mean
-    ends = np.cumsum([0, *(part.size for part in model.parts)])
-    model.parts = [values[a:b].reshape(shape) for a, b, shape in zip(ends, ends[1:], LogBilinear.shapes)]
+        learned = 0
+        for batch in batches:
+            numbers = _joined(batch["numbers"])
+            learned += len(numbers)
+            for _ in range(passes if len(numbers) else 0):
+                model.learn(numbers)
+        if learned:
+            values = model.values().astype(float)
+            yield pa.record_batch({"at": np.arange(len(values)), "value": values * learned, "weight": np.full(len(values), float(learned))})
+
+    for turn in range(ROUNDS):
+        share = texts.where(F.pmod(F.xxhash64("row"), F.lit(ROUNDS)) == turn).select("numbers")
+        means = (share.repartition(tasks).mapInArrow(fit, "at long, value double, weight double")
+                 .groupBy("at").agg((F.sum("value") / F.sum("weight")).alias("value")).toArrow())
+        if len(means):
+            values = np.empty(len(means))
+            values[means["at"].to_numpy()] = means["value"].to_numpy()
+            model.set_values(values)
     return model
 
 
-def classed_documents(rows: DataFrame, words: Vocabulary) -> DataFrame:
-    """Each row of ``doc_id, held_out, text`` with its tokens' classes and what their counts alone tell.
+def numbered_documents(rows: DataFrame, words: Vocabulary) -> DataFrame:
+    """Each row of ``doc_id, held_out, text`` with its tokens' numbers and what their counts alone tell.
 
-    ``by_count`` and ``in_class`` are the log10 probabilities of the tokens by
-    their counts, among all tokens and within the groups, without the counts
+    ``by_count`` and ``in_rest`` are the log10 probabilities of the tokens by
+    their counts, among all tokens and within the groups' rests, without the counts
     of the words in ``rare``, which are beyond the most frequent ones.
     """
     known = rows.sparkSession.sparkContext.broadcast(words)
@@ -208,26 +289,26 @@ def classed_documents(rows: DataFrame, words: Vocabulary) -> DataFrame:
         words = known.value
         log_counts = np.append(np.log10(words.counts + 0.1), 0)
         log_all = np.log10(words.tokens + 0.1 * (words.distinct + 1))
-        log_class = np.log10(words.class_tokens + 0.1 * (words.class_words + 1))
+        log_rest = np.log10(words.rest_tokens + 0.1 * (words.rest_words + 1))
         row = TaskContext.get().partitionId() << 36
         for batch in batches:
             found = []
             for row, text in enumerate(batch["text"], row + 1):
                 tokens = tokens_of(text.as_py())
-                places, classes = words.look_up(tokens)
-                grouped, by_count = classes >= FREQUENT, log_counts[places]
-                found.append({"row": row, "classes": classes.astype(np.uint8).tobytes(),
+                places, numbers = words.look_up(tokens)
+                in_rest, by_count = numbers >= OWN_WORDS, log_counts[places]
+                found.append({"row": row, "numbers": numbers.astype(np.uint16).tobytes(),
                               "by_count": by_count.sum() - len(tokens) * log_all,
-                              "in_class": (by_count - log_class[classes])[grouped].sum(),
+                              "in_rest": (by_count[in_rest] - log_rest[numbers[in_rest] - OWN_WORDS]).sum(),
                               "rare": [tokens[i] for i in np.flatnonzero(places < 0)]})
             table = pa.RecordBatch.from_pylist(found, pa.schema([
-                ("row", pa.int64()), ("classes", pa.binary()), ("by_count", pa.float64()), ("in_class", pa.float64()),
+                ("row", pa.int64()), ("numbers", pa.binary()), ("by_count", pa.float64()), ("in_rest", pa.float64()),
                 ("rare", pa.list_(pa.binary()))]))
             yield pa.record_batch([batch["doc_id"], batch["held_out"], *table.columns], ["doc_id", "held_out", *table.schema.names])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(classify, f"doc_id {kind}, held_out boolean, row long, classes binary, by_count double, "
-                                     "in_class double, rare array<binary>")
+    return rows.mapInArrow(classify, f"doc_id {kind}, held_out boolean, row long, numbers binary, by_count double, "
+                                     "in_rest double, rare array<binary>")
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -242,25 +323,28 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
                        F.col(text_column).alias("text"))
     counts = materialize(word_counts(rows.where("not held_out")))
     words = vocabulary(counts)
-    classed = materialize(classed_documents(rows, words))
-    model = train_model(classed.where("not held_out"), words)
+    numbered = materialize(numbered_documents(rows, words))
+    model = train_model(numbered.where("not held_out"), words)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = model.log_probabilities()
+        table = model.class_table()
         for batch in batches:
-            scores = [table[class_triples(np.frombuffer(text.as_buffer(), np.uint8))].sum(dtype=float) for text in batch["classes"]]
-            yield pa.record_batch([*batch.columns[1:], pa.array(scores, pa.float64())], [*batch.schema.names[1:], "by_model"])
+            scores = pa.array([], pa.float64())
+            if len(batch):
+                ends = np.cumsum([0, *batch["n_tokens"].to_pylist()])
+                scores = pa.array(np.add.reduceat(model.log_probabilities(_joined(batch["numbers"]), table), ends[:-1]))
+            yield pa.record_batch([*batch.columns[1:], scores], [*batch.schema.names[1:], "by_model"])
 
     kind = rows.schema["doc_id"].dataType.simpleString()
-    scored = (classed.select("classes", "doc_id", "held_out", "row", F.octet_length("classes").cast("long").alias("n_tokens"),
-                             F.size("rare").alias("n_rare"), "by_count", "in_class")
+    n_tokens = (F.octet_length("numbers") / 2).cast("long").alias("n_tokens")
+    scored = (numbered.select("numbers", "doc_id", "held_out", "row", n_tokens, F.size("rare").alias("n_rare"), "by_count", "in_rest")
               .mapInArrow(score, f"doc_id {kind}, held_out boolean, row long, n_tokens long, n_rare int, by_count double, "
-                                 "in_class double, by_model double"))
+                                 "in_rest double, by_model double"))
     # Words beyond the most frequent: their counts are joined, and add the same to both scores.
-    rest = (classed.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
+    rest = (numbered.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
             .groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("log_counts"), F.count("n").alias("n_rest")))
     log_counts = F.coalesce("log_counts", F.lit(0.0))
     return scored.join(rest, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - F.col("n_rare") + F.coalesce("n_rest", F.lit(0))).alias("n_known"),
         F.lit(words.tokens).cast("long").alias("train_tokens"), (F.col("by_count") + log_counts).alias("base_score"),
-        (F.col("by_model") + F.col("in_class") + log_counts).alias("score"))
+        (F.col("by_model") + F.col("in_rest") + log_counts).alias("score"))

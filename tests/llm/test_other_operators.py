@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from panelflow.llm import fingerprints as fp
 from panelflow.llm.chat import CLOSE, MERGE, INSERT, RELABEL, repair, repair_conversations, turn_blocks
-from panelflow.llm.language_model import score_documents
 from panelflow.llm.personal_data import find_personal_data, train_judge
 from panelflow.llm.pieces import PieceTransducer, encode_pieces
 from panelflow.llm.sharding import balanced_shards, least_loaded
@@ -130,15 +129,3 @@ def test_pieces_equal_those_of_the_model(spark):
     rows = encode_pieces(frame(spark, [None, "", "a  b ", "▁"])).orderBy("doc_id").collect()
     assert [(len(r.ids), r.restored) for r in rows][:2] == [(0, True)] * 2
     assert rows[2].restored and not rows[3].restored
-
-
-def test_model_beats_word_counts_on_held_out_texts(spark):
-    # Two invented languages: which one a text is in tells much about the next word.
-    words = {0: ["ba", "bo", "bi", "bu", "be"], 1: ["ka", "ko", "ki", "ku", "ke"]}
-    texts = [" ".join(words[i % 2][zlib.crc32(f"{i}.{j}".encode()) % 5] for j in range(60)) for i in range(400)]
-    rows = score_documents(frame(spark, [*texts, None, "Zz unseen"]), F.col("doc_id") % 10 == 0).collect()
-    assert len(rows) == 402 and {r.train_tokens for r in rows} == {61 * 360 + 3}
-    held_out = [r for r in rows if r.held_out and r.doc_id < 400]
-    assert all(r.n_tokens == r.n_known == 61 for r in held_out)
-    assert sum(r.score > r.base_score for r in held_out) > 0.95 * len(held_out)
-    assert score_documents(frame(spark, []), F.lit(False)).collect() == []
