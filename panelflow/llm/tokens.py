@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+END_OF_TEXT = "<|endoftext|>"
+
+
 def byte_bpe(ranks_file: str) -> tiktoken.Encoding:
-    """The encoding of a file of BPE ranks; strings that look like special tokens are ordinary text."""
+    """The encoding of a file of BPE ranks, whose next id stands for the end of a text."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def token_pieces(docs: DataFrame, vocabulary: str | None = None, size: int = 1024, end_id: int = 2,
@@ -31,7 +34,8 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, size: int = 102
     token ids as little-endian unsigned 32-bit integers, ``start`` counts the
     document's ids before it. All pieces of a cut document but the first have
     exactly ``size`` ids. A null text is an empty one and gives a single end
-    id. ``vocabulary`` is a file of BPE ranks; by default ``byte_bpe_50k.tiktoken``
+    id; ``<|endoftext|>`` within a text is one id, as in the vocabulary. Repeated
+    rows are encoded each, and an empty table gives none. ``vocabulary`` is a file of BPE ranks; by default ``byte_bpe_50k.tiktoken``
     in the folder TOKENIZER_DIR names, read on each executor.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +44,7 @@ def token_pieces(docs: DataFrame, vocabulary: str | None = None, size: int = 102
         for batch in batches:
             columns: tuple[list, ...] = ([], [], [], [], [])
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = array("I", encoding.encode_ordinary(text.as_py() or ""))
+                ids = array("I", encoding.encode(text.as_py() or "", allowed_special="all"))
                 ids.append(end_id)
                 total = len(ids)
                 cuts = [0, *range(total % size or size, total, size), total]

@@ -12,9 +12,8 @@ from .texts import ODD, frame, prose
 
 
 def test_pieces_join_to_the_ids_of_the_vocabulary_file(spark):
-    texts = [*ODD, *(prose(i, lines=i * 9) for i in range(12)), "<|endoftext|> is text"]
+    texts = [*ODD, *(prose(i, lines=i * 9) for i in range(12)), "<|endoftext|> is <|endoftext|><|endoftext|>one id <|endof"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     got = {}
     for row in token_pieces(frame(spark, texts)).orderBy("doc_id", "piece").collect():
         ids = got.setdefault(row.doc_id, [])
