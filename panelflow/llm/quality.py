@@ -60,13 +60,19 @@ def repeated_lines(text: Column) -> Column:
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def lines_of(text: Column) -> Column:
-    """The distinct lines of a text as (line, words): a hash of its normal form, and how many words it has.
+def normal_form(text: Column) -> Column:
+    """Lower-case, with 0 for every number and one blank for white space other than line breaks."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), r"[\x20\x09\x0B-\x0D]+", " ")
 
-    The normal form is lower-case, with 0 for every number and one blank for white space.
-    """
-    normal = F.regexp_replace(F.regexp_replace(F.lower(text), "[0-9]+", "0"), r"[\x20\x09\x0B-\x0D]+", " ")
-    lines = F.filter(F.transform(F.split(normal, "\n"), F.trim), lambda line: line != "")
+
+def without_lines(text: Column, hashes: Column) -> Column:
+    """A text without the lines whose normal form has one of these hashes."""
+    return F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(hashes, F.xxhash64(F.trim(normal_form(line))))), "\n")
+
+
+def lines_of(text: Column) -> Column:
+    """The distinct lines of a text as (line, words): a hash of its normal form, and how many words it has."""
+    lines = F.filter(F.transform(F.split(normal_form(text), "\n"), F.trim), lambda line: line != "")
     return F.transform(F.array_distinct(lines), lambda line: F.struct(
         F.xxhash64(line).alias("line"), (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words")))
 
@@ -79,9 +85,9 @@ def judge_quality(docs: DataFrame, text_column: str = "text", host_column: str =
     n_repeat_words``, ``base_failed`` (fewer than 50 words, or over half of
     them in repeated phrases), ``common_words`` (words in lines shared by more
     than ``most_documents`` distinct documents of the host, if more than
-    ``least_distinct`` of their phrases are their own; a line counts once) and
-    ``kept``: not failed, and at least ``least_own`` of the words are outside
-    common lines.
+    ``least_distinct`` of their phrases are their own; a line counts once),
+    ``kept`` (not failed, and at least ``least_own`` of the words are outside
+    common lines) and ``own_text``, the text without common lines.
 
     Two texts with a ninth of their own each are alike by 0.8, the limit for near
     copies. Equal texts count once.
@@ -120,10 +126,10 @@ def judge_quality(docs: DataFrame, text_column: str = "text", host_column: str =
               .select(F.col("host").alias("common_host"), F.col("line").alias("common_line")))
     taken = (seen.join(common, F.col("host").eqNullSafe(F.col("common_host")) & (F.col("line") == F.col("common_line")))
              .groupBy(F.col("host").alias("taken_host"), F.col("key").alias("taken_key"))
-             .agg(F.sum("words").alias("common_words")))
+             .agg(F.sum("words").alias("common_words"), F.collect_set("common_line").alias("common_lines")))
 
     text = F.col("text")
-    measured = texts.select("document", "host", "key", F.struct(
+    measured = texts.select("document", "host", "key", "text", F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
@@ -132,6 +138,7 @@ def judge_quality(docs: DataFrame, text_column: str = "text", host_column: str =
     failed = (F.col("base.n_words") < 50) | (100 * F.col("base.n_repeat_words") > 50 * F.col("base.n_words"))
     common_words = F.coalesce("common_words", F.lit(0))
     own = F.col("base.n_words") - common_words >= least_own * F.col("base.n_words")
+    own_text = F.when(F.col("common_lines").isNull(), text).otherwise(without_lines(text, F.col("common_lines")))
     return (measured.join(taken, F.col("host").eqNullSafe(F.col("taken_host")) & (F.col("key") == F.col("taken_key")), "left")
             .select("document", F.struct("base.*", failed.alias("base_failed"), common_words.alias("common_words"),
-                                         (~failed & own).alias("kept")).alias("quality")))
+                                         (~failed & own).alias("kept"), own_text.alias("own_text")).alias("quality")))

@@ -38,6 +38,7 @@ def test_lines_that_many_documents_share_deplete_a_document(spark):
     only_menu = menu + "\nOne line of its own is here."
     rows = {r.doc_id: r for r in judged(frame(spark, [*with_menu, only_menu]))}
     assert all(rows[i].kept and rows[i].common_words == 77 for i in range(30))
+    assert all(rows[i].own_text == whole[i] for i in range(30))
     assert not rows[30].kept and not rows[30].base_failed
 
 
