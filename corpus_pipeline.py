@@ -8,7 +8,7 @@ folder, so that the next one starts from files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.llm.common import documents
@@ -20,9 +20,14 @@ from panelflow.llm.tokens import token_pieces
 from panelflow.session import materialize
 
 
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """Documents with another text, and ``n_chars`` to match."""
+    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return judge_quality(docs).where("quality.kept").select("document.*")
+    """Documents that pass the quality rules, without the lines that many documents of their host share."""
+    return with_text(judge_quality(docs).where("quality.kept").select("document.*", "quality.own_text"), F.col("own_text")).drop("own_text")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,13 +36,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with their secrets replaced and ``n_chars`` brought up to date."""
-    return docs.withColumn("text", redact_secrets(F.col("text"))).withColumn("n_chars", F.length("text").cast("long"))
+    """All documents, with their secrets replaced."""
+    return with_text(docs, redact_secrets(F.col("text")))
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' token pieces with their places in training sequences."""
-    return pack_sequences(token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """The documents' token pieces, with their ids and their places in training sequences."""
+    pieces = materialize(token_pieces(docs).select(F.monotonically_increasing_id().alias("_row"), "*"))
+    # Only lengths are needed to find a place, so ids stay out of the packing.
+    return pieces.join(pack_sequences(pieces.select("_row", "length")).drop("length"), "_row").drop("_row")
 
 
 STAGES = [
