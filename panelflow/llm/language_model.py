@@ -35,7 +35,8 @@ FREQUENT, ENDINGS = 192, 64
 CLASSES = FREQUENT + ENDINGS
 OWN_WORDS = 8128
 NUMBERS = OWN_WORDS + ENDINGS  # words with own vectors, then the rest of each group
-DIMENSIONS, NOISE, GROUP_NOISE, BATCH = 16, 32, 8, 2048
+DIMENSIONS, NOISE, GROUP_NOISE = 16, 32, 8
+BATCH, GROUP_BATCH = 4096, 16384
 ROUNDS, SHARE, LEAST = 3, 1 << 22, 3_000_000
 KNOWN_WORDS = 200_000
 PUNCTUATION = b".,;:!?*$%&#\"')("
@@ -130,12 +131,14 @@ class LogBilinear:
         self.members = np.argsort(classes, kind="stable")
         self.starts = np.searchsorted(classes[self.members], np.arange(CLASSES + 1))
         self.stretches = np.cumsum(self.share[self.members])
-        self.places = np.empty(NUMBERS, np.int64)
-        self.places[self.members] = np.arange(NUMBERS) - self.starts[classes[self.members]]
+        self.ranks = np.argsort(self.members)
+        self.places = self.ranks - self.starts[classes]
         parts = [random.normal(0, 0.1, self.shapes[0]), random.normal(0, 0.1, self.shapes[1]), np.full(self.shapes[2], 0.5),
                  np.log(self.noise), np.zeros(self.shapes[4]), np.log(self.share)]
         self.parts = [part.astype(np.float32) for part in parts]
         self.squares = [np.full(part.shape, 1e-6, np.float32) for part in parts]
+        self.up_to, self.log_noise = np.cumsum(self.noise)[:-1], np.log(NOISE * self.noise).astype(np.float32)
+        self.log_share = np.log(GROUP_NOISE * self.share).astype(np.float32)
         self.random = np.random.default_rng(13)
 
     def contexts(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,56 +148,64 @@ class LogBilinear:
         return np.where(np.concatenate([numbers[-1:], numbers[:-1]]) == numbers[-1], end, np.concatenate([end, before[:-1]])), before
 
     def learn(self, numbers: np.ndarray) -> None:
-        """One pass over the tokens of some texts, in random order."""
-        first, second = self.contexts(numbers)
-        order = self.random.permutation(len(numbers))
-        for at in range(0, len(order), BATCH):
-            some = order[at:at + BATCH]
-            self._step(np.stack([first[some], second[some]], axis=1), numbers[some])
-
-    def _step(self, context: np.ndarray, numbers: np.ndarray, rate: float = 0.1) -> None:
-        """A noise-contrastive step with AdaGrad."""
-        vectors, candidates, places, bias, words, word_bias = self.parts
-        gradients = [np.zeros_like(part) for part in self.parts]
-        target, noise = self.classes[numbers], self.random.choice(CLASSES, NOISE, p=self.noise)
-        log_noise = np.log(NOISE * self.noise).astype(np.float32)
-        before = vectors[context]
-        state = (before * places).sum(axis=1)
-        odds = (state * candidates[target]).sum(axis=1) + bias[target] - log_noise[target]
-        noise_odds = state @ candidates[noise].T + bias[noise] - log_noise[noise]
-        pull, push = 1 / (1 + np.exp(odds)), -1 / (1 + np.exp(-noise_odds))
-        to_state = pull[:, None] * candidates[target] + push @ candidates[noise]
-        _add(gradients[1], target, pull[:, None] * state)
-        np.add.at(gradients[1], noise, push.T @ state)
-        gradients[3] += np.bincount(target, pull, CLASSES).astype(np.float32)
-        np.add.at(gradients[3], noise, push.sum(axis=0))
-
-        # Within groups, the noise is the same for all tokens of a group.
-        grouped = np.flatnonzero(target >= FREQUENT)
-        word, group, inner = numbers[grouped], target[grouped] - FREQUENT, state[grouped]
+        """One pass over the tokens of some texts, in random order: noise-contrastive steps with AdaGrad."""
+        rows = np.column_stack([*self.contexts(numbers), numbers]).astype(np.uint16)
+        order = self.random.permutation(len(rows))
+        for start in range(0, len(order), GROUP_BATCH):
+            some = rows[order[start:start + GROUP_BATCH]].astype(np.int64)
+            for at in range(0, len(some), BATCH):
+                self._learn_classes(some[at:at + BATCH, :2], self.classes[some[at:at + BATCH, 2]])
+            # Sorted by class and word, so that what belongs to one of them is added up in one go.
+            some = some[self.classes[some[:, 2]] >= FREQUENT]
+            some = some[np.argsort(self.ranks[some[:, 2]].astype(np.uint16), kind="stable")]
+            if len(some):
+                self._learn_words(some[:, :2], some[:, 2])
+
+    def _state(self, context: np.ndarray) -> np.ndarray:
+        vectors, places = self.parts[0], self.parts[2]
+        return (vectors * places[0])[context[:, 0]] + (vectors * places[1])[context[:, 1]]
+
+    def _learn_classes(self, context: np.ndarray, target: np.ndarray) -> None:
+        candidates, bias = self.parts[1], self.parts[3]
+        noise = np.searchsorted(self.up_to, self.random.random(NOISE))
+        state, log_noise = self._state(context), self.log_noise
+        odds = np.einsum("ij,ij->i", state, candidates[target]) + (bias - log_noise)[target]
+        pull, push = 1 / (1 + np.exp(odds)), -1 / (1 + np.exp(-(state @ candidates[noise].T + (bias - log_noise)[noise])))
+        to_candidates, to_bias = _sums(target, pull[:, None] * state, CLASSES), np.bincount(target, pull, CLASSES).astype(np.float32)
+        np.add.at(to_candidates, noise, push.T @ state)
+        np.add.at(to_bias, noise, push.sum(axis=0))
+        self._step(context, pull[:, None] * candidates[target] + push @ candidates[noise], {1: to_candidates, 3: to_bias})
+
+    def _learn_words(self, context: np.ndarray, word: np.ndarray) -> None:
+        """Within groups; the noise is the same for all tokens of a group. Words are in order of ``ranks``."""
+        words, bias = self.parts[4], self.parts[5] - self.log_share
         drawn = np.arange(FREQUENT, CLASSES)[:, None] + self.random.random((ENDINGS, GROUP_NOISE))
         drawn = self.members[np.minimum(np.searchsorted(self.stretches, drawn), self.starts[FREQUENT + 1:, None] - 1)]
-        log_share = np.log(GROUP_NOISE * self.share).astype(np.float32)
-        odds = (inner * words[word]).sum(axis=1) + word_bias[word] - log_share[word]
-        others = words[drawn][group]
-        noise_odds = np.matmul(others, inner[:, :, None])[:, :, 0] + (word_bias - log_share)[drawn][group]
-        pull, push = 1 / (1 + np.exp(odds)), -1 / (1 + np.exp(-noise_odds))
-        to_state[grouped] += pull[:, None] * words[word] + np.matmul(push[:, None, :], others)[:, 0]
-        _add(gradients[4], word, pull[:, None] * inner)
-        pushed = np.zeros((ENDINGS, GROUP_NOISE * DIMENSIONS), np.float32)
-        _add(pushed, group, (push[:, :, None] * inner[:, None, :]).reshape(len(group), GROUP_NOISE * DIMENSIONS))
-        np.add.at(gradients[4], drawn.ravel(), pushed.reshape(-1, DIMENSIONS))
-        gradients[5] += np.bincount(word, pull, NUMBERS).astype(np.float32)
-        totals = np.zeros((ENDINGS, GROUP_NOISE), np.float32)
-        _add(totals, group, push)
-        np.add.at(gradients[5], drawn.ravel(), totals.ravel())
-
-        _add(gradients[0], context.ravel(), (to_state[:, None, :] * places).reshape(-1, DIMENSIONS))
-        gradients[2] += (to_state[:, None, :] * before).sum(axis=0)
-        for part, gradient, square in zip(self.parts, gradients, self.squares):
-            gradient /= len(numbers)
-            square += gradient * gradient
-            part += rate * gradient / np.sqrt(square)
+        state = self._state(context)
+        pull = 1 / (1 + np.exp(np.einsum("ij,ij->i", state, words[word]) + bias[word]))
+        to_state, to_words = pull[:, None] * words[word], np.zeros_like(words)
+        firsts = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
+        to_words[word[firsts]] = np.add.reduceat(pull[:, None] * state, firsts, axis=0)
+        to_bias = np.bincount(word, pull, NUMBERS).astype(np.float32)
+        ends = np.searchsorted(self.classes[word], np.arange(FREQUENT, CLASSES + 1))
+        for others, a, b in zip(drawn, ends, ends[1:]):
+            if a < b:
+                push = -1 / (1 + np.exp(-(state[a:b] @ words[others].T + bias[others])))
+                to_state[a:b] += push @ words[others]
+                np.add.at(to_words, others, push.T @ state[a:b])
+                np.add.at(to_bias, others, push.sum(axis=0))
+        self._step(context, to_state, {4: to_words, 5: to_bias})
+
+    def _step(self, context: np.ndarray, to_state: np.ndarray, gradients: dict[int, np.ndarray], rate: float = 0.1) -> None:
+        """Move the given parts, and those that make up the state."""
+        vectors, places = self.parts[0], self.parts[2]
+        sums = [_sums(context[:, i], to_state, CLASSES) for i in (0, 1)]
+        gradients[0] = sums[0] * places[0] + sums[1] * places[1]
+        gradients[2] = np.stack([(vectors * total).sum(axis=0) for total in sums])
+        for i, gradient in gradients.items():
+            gradient /= len(context)
+            self.squares[i] += gradient * gradient
+            self.parts[i] += rate * gradient / np.sqrt(self.squares[i])
 
     def values(self) -> np.ndarray:
         return np.concatenate([part.ravel() for part in self.parts + self.squares])
@@ -229,13 +240,13 @@ class LogBilinear:
         return found / np.log(10)
 
 
-def _add(sums: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
-    """Add each row to the sum at its place."""
-    if len(at):
-        order = np.argsort(at, kind="stable")
-        sorted_at = at[order]
-        starts = np.flatnonzero(np.concatenate([[True], sorted_at[1:] != sorted_at[:-1]]))
-        sums[sorted_at[starts]] += np.add.reduceat(rows[order], starts, axis=0)
+def _sums(at: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows for each place."""
+    order, sums = np.argsort(at.astype(np.uint16), kind="stable"), np.zeros((size, rows.shape[1]), np.float32)
+    at = at[order]
+    firsts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+    sums[at[firsts]] = np.add.reduceat(rows[order], firsts, axis=0)
+    return sums
 
 
 def _normalised(scores: np.ndarray) -> np.ndarray:
