@@ -36,7 +36,7 @@ CLASSES = FREQUENT + ENDINGS
 OWN_WORDS = 8128
 NUMBERS = OWN_WORDS + ENDINGS  # words with own vectors, then the rest of each group
 DIMENSIONS, NOISE, GROUP_NOISE = 16, 32, 8
-BATCH, GROUP_BATCH = 4096, 16384
+BATCH, GROUP_BATCH, SCORED = 4096, 16384, 1024
 ROUNDS, SHARE, LEAST = 3, 1 << 22, 3_000_000
 KNOWN_WORDS = 200_000
 PUNCTUATION = b".,;:!?*$%&#\"')("
@@ -227,16 +227,18 @@ class LogBilinear:
         """The log10 probability of each token of some texts, given ``class_table``."""
         vectors, _, places, _, words, word_bias = self.parts
         (first, second), classes = self.contexts(numbers), self.classes[numbers]
-        found = table[first, second, classes].astype(float)
+        found, before = table[first, second, classes].astype(float), (vectors * places[0], vectors * places[1])
         by_class = np.argsort(classes, kind="stable")
         ends = np.searchsorted(classes[by_class], np.arange(FREQUENT, CLASSES + 1))
         for group, (a, b) in enumerate(zip(ends, ends[1:]), FREQUENT):
             members = self.members[self.starts[group]:self.starts[group + 1]]
-            for at in range(a, b, BATCH):
-                some = by_class[at:min(at + BATCH, b)]
-                state = vectors[first[some]] * places[0] + vectors[second[some]] * places[1]
-                scores = _normalised(state @ words[members].T + word_bias[members])
-                found[some] += scores[np.arange(len(some)), self.places[numbers[some]]]
+            own, bias = words[members].T, word_bias[members]
+            for at in range(a, b, SCORED):
+                some = by_class[at:min(at + SCORED, b)]
+                scores = (before[0][first[some]] + before[1][second[some]]) @ own + bias
+                picked, most = scores[np.arange(len(some)), self.places[numbers[some]]], scores.max(axis=1)
+                scores -= most[:, None]
+                found[some] += picked - most - np.log(np.exp(scores, out=scores).sum(axis=1))
         return found / np.log(10)
 
 
