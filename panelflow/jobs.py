@@ -9,11 +9,13 @@ return the DataFrame the job defines; their writes stay in the workspace.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import DEFAULT_DIVISOR, DEFAULT_PERIODS, HEADLINE_INDICATOR, RECORD_KEYS
-from .operators import entities, landing, panel, pivot, quality, vintage
+from .operators import entities, landing, outliers, panel, peers, pivot, quality, vintage
 from .operators.records import flat_records
 from .sources import pages as pg
 from .sources.tables import read_table
@@ -184,6 +186,14 @@ def output_per_resident(spark, folder):
     return panel.output_per_resident(_records(spark, folder))
 
 
+def suspect_values(spark, folder):
+    return outliers.suspect_values(_records(spark, folder))
+
+
+def peer_entities(spark, folder):
+    return peers.peer_entities(_records(spark, folder))
+
+
 def approx_value_quantiles(spark, folder):
     return vintage.approx_value_quantiles(_records(spark, folder))
 
@@ -419,6 +429,22 @@ def refresh_stored_facts(spark, folder):
     return run(_store(spark, folder, "refresh"), _records(spark, folder))
 
 
+def refresh_entity_names(spark, folder):
+    from .plans.upkeep import refresh_entity_names as run
+    return run(_store(spark, folder, "names"), _records(spark, folder))
+
+
+def roll_report_years(spark, folder, run_date=None, periods=range(2021, 2026)):
+    """The report moved on to other years; its files go to the folder of ``run_date``, by default today's."""
+    from .plans.report import roll_report_years as run
+    return run(_store(spark, folder, "roll"), run_date or dt.date.today(), periods).table
+
+
+def request_ledger(spark, folder):
+    from .plans.ledger import request_ledger as run
+    return run(read_table(spark, folder, "fetch_log"), read_table(spark, folder, "api_pages"), _records(spark, folder))
+
+
 def merge_repeated_entities(spark, folder):
     """The landed history loaded, then entities stored more than once merged."""
     from .plans.daily import backfill_runs as load

@@ -47,15 +47,16 @@ def latest_rows(records: DataFrame, keys, payload, order=RECENCY) -> DataFrame:
     return records.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload])
 
 
-def current_values(records: DataFrame, years=None) -> DataFrame:
+def current_values(records: DataFrame, years=None, payload=("value",)) -> DataFrame:
     """Current value per ``(indicator_id, countryiso3code, year)``.
 
     Only rows whose year text, blanks trimmed, is unsigned digits in int
     range count; the latest such row (by run date, then position) gives the
-    value, which may be null. ``years`` optionally restricts the years.
+    value, which may be null. ``years`` optionally restricts the years;
+    ``payload`` names what to return of that row.
     """
     r = records.select("indicator_id", "countryiso3code", digit_year("date").alias("year"),
                        "value", *RECENCY).where(F.col("year").isNotNull())
     if years is not None:
         r = r.where(F.col("year").isin(list(years)))
-    return latest_rows(r, ["indicator_id", "countryiso3code", "year"], ["value"])
+    return latest_rows(r, ["indicator_id", "countryiso3code", "year"], payload)

@@ -16,6 +16,7 @@ from ..functions.text import codepoint_key, pad_code
 from ..operators.keys import assign_ordered_ids, next_id
 from ..operators.pivot import PERIOD_PIVOT_SQL, period_pivot
 from ..session import materialize
+from ..sources.tables import report_schema
 from .store import DIMENSION, FACT, REPORT, StarStore
 
 DECIMAL = "decimal(38,18)"
@@ -33,12 +34,14 @@ def padded_fresh_rows(fresh: DataFrame, periods) -> DataFrame:
     """Fresh pivot rows as the report table stores them: padded code, decimal cells.
 
     Of rows whose padded codes are equal, the one with the smallest dimension id stays; null codes are all kept.
+    ``first_id`` is the greatest id among the equal ones, which decides the place of a new row.
     """
     rows = fresh.select(F.col("id").alias("dim_id"), "name", pad_code("iso3_code").alias("iso3_code"),
                         *[F.col(str(p)).cast(DECIMAL).alias(period_column(p)) for p in periods])
     same = F.when(F.col("iso3_code").isNull(), F.col("dim_id"))
     return (rows.groupBy(F.col("iso3_code").alias("_code"), same.alias("_id"))
-            .agg(F.min_by(F.struct(*rows.columns), "dim_id").alias("_row")).select("_row.*"))
+            .agg(F.min_by(F.struct(*rows.columns), "dim_id").alias("_row"), F.max("dim_id").alias("first_id"))
+            .select("_row.*", "first_id"))
 
 
 def merge_report(stored: DataFrame, fresh: DataFrame, periods) -> DataFrame:
@@ -53,7 +56,7 @@ def merge_report(stored: DataFrame, fresh: DataFrame, periods) -> DataFrame:
                                    *[F.col(f"n.{c}") for c in cells])
     untouched = s.join(n, on, "left_anti").select("id", "name", "iso3_code", *cells)
     unmatched = n.join(s, on, "left_anti")
-    appended = assign_ordered_ids(unmatched, [F.col("dim_id").desc()], next_id(stored), "id") \
+    appended = assign_ordered_ids(unmatched, [F.col("first_id").desc()], next_id(stored), "id") \
         .select("id", "name", "iso3_code", *cells)
     return matched.unionByName(untouched).unionByName(appended)
 
@@ -127,6 +130,12 @@ def read_exports(spark, csv_path: str, json_path: str, array_path: str, periods=
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def _published(store: StarStore, fresh: DataFrame, run_date, periods, single_file: bool = False) -> ReportResult:
+    export = materialize(export_rows(fresh, periods))
+    csv_path, json_path = write_exports(export, store.report_folder(run_date), single_file)
+    return ReportResult(table=store.read(REPORT), export=export, csv_path=csv_path, json_path=json_path)
+
+
 def report_run(store: StarStore, run_date, periods=None, divisor: float = DEFAULT_DIVISOR,
                single_file: bool = False) -> ReportResult:
     """Rebuild the pivot, upsert the report table (replaced only once the merge is complete)
@@ -134,11 +143,24 @@ def report_run(store: StarStore, run_date, periods=None, divisor: float = DEFAUL
     periods = period_list(periods)
     store.create_tables()
     fresh = materialize(period_pivot(store.read(DIMENSION), store.read(FACT), periods, divisor))
-    merged = merge_report(store.read(REPORT), fresh, periods)
-    store.replace(REPORT, merged)
-    export = materialize(export_rows(fresh, periods))
-    csv_path, json_path = write_exports(export, store.report_folder(run_date), single_file)
-    return ReportResult(table=store.read(REPORT), export=export, csv_path=csv_path, json_path=json_path)
+    store.replace(REPORT, merge_report(store.read(REPORT), fresh, periods))
+    return _published(store, fresh, run_date, periods, single_file)
+
+
+def roll_report_years(store: StarStore, run_date, periods, divisor: float = DEFAULT_DIVISOR) -> ReportResult:
+    """Give the report table other years and refill it from the stored facts, as ``report_run`` does.
+
+    Rows keep their ids and the cells of years that stay; cells of new years
+    start at 0. Later report runs must be given the same ``periods``.
+    """
+    periods = period_list(periods)
+    store.create_tables()
+    stored = store.read(REPORT)
+    cells = [F.col(c) if c in stored.columns else F.lit(0).cast(DECIMAL).alias(c) for c in map(period_column, periods)]
+    fresh = materialize(period_pivot(store.read(DIMENSION), store.read(FACT), periods, divisor))
+    merged = merge_report(stored.select("id", "name", "iso3_code", *cells), fresh, periods)
+    store.replace_with_columns(REPORT, merged, report_schema(periods))
+    return _published(store, fresh, run_date, periods)
 
 
 def report_drift(stored: DataFrame, fresh: DataFrame, periods=None) -> DataFrame:

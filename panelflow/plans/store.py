@@ -35,6 +35,11 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _next(name: str) -> str:
+    """The name under which a table's replacement waits."""
+    return f"{name}_next"
+
+
 @dataclass
 class StarStore:
     spark: SparkSession
@@ -58,6 +63,7 @@ class StarStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/tables'")
         created = []
         for name, schema in self.schemas().items():
+            self._finish_replacement(name)
             if names is not None and name not in names:
                 continue
             if not self.exists(name):
@@ -85,7 +91,8 @@ class StarStore:
         for name in (DIMENSION, FACT, REPORT):
             existed[name] = self.exists(name)
         for name in (FACT, DIMENSION, REPORT):
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
+            for table in (name, _next(name)):
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(table)}")
         return existed
 
     def describe(self) -> DataFrame:
@@ -118,6 +125,27 @@ class StarStore:
         columns = [F.col(f.name).cast(f.dataType) for f in self.read(name).schema.fields]
         self._switch(name, self._new_version(name, df.select(*columns)))
 
+    def replace_with_columns(self, name: str, df: DataFrame, schema: T.StructType) -> None:
+        """Replace a table by one with the columns of ``schema``.
+
+        The catalog cannot change a table's columns and its folder at once. So
+        the complete new rows are first registered under a name of their own;
+        if a stop follows, the next ``create_tables`` finishes the replacement.
+        """
+        path = self._new_version(name, df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+        self.spark.sql(f"CREATE TABLE {self.table_name(_next(name))} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
+        self._finish_replacement(name)
+
+    def _finish_replacement(self, name: str) -> None:
+        if not self.exists(_next(name)):
+            return
+        coming = self.table_name(_next(name))
+        path = self.spark.sql(f"DESCRIBE TABLE EXTENDED {coming}").where("col_name = 'Location'").first()["data_type"]
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.table_name(name)}")
+        self.spark.sql(f"CREATE TABLE {self.table_name(name)} ({_ddl(self.spark.table(coming).schema)}) USING parquet")
+        self._switch(name, path)
+        self.spark.sql(f"DROP TABLE {coming}")  # its files stay, they are the table's now
+
     def seed(self, tables: dict) -> None:
         """Fill freshly created tables from given DataFrames (e.g. tables of an earlier system)."""
         self.create_tables()

@@ -1,20 +1,21 @@
-"""Upkeep of the star tables: refresh stored facts, merge repeated entities, rebuild everything from history."""
+"""Upkeep of the star tables: refresh stored facts and names, merge repeated entities, rebuild everything from history."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_DIVISOR, HEADLINE_INDICATOR
+from ..config import DEFAULT_DIVISOR, HEADLINE_INDICATOR, MAX_NAME_LENGTH
 from ..functions.periods import trimmed
+from ..functions.text import pad_code
 from ..operators.keys import assign_ordered_ids, next_id
 from ..operators.pivot import period_pivot
-from ..operators.records import current_values
+from ..operators.records import current_values, latest_rows
 from ..session import materialize
 from .daily import backfill_runs, failing_requests
 from .extract import kept_records
 from .report import report_run
-from .store import DIMENSION, FACT, StarStore
+from .store import DIMENSION, FACT, REPORT, StarStore
 
 CELL = ["country_id", "year"]
 
@@ -48,6 +49,34 @@ def refresh_stored_facts(store: StarStore, records: DataFrame, indicator: str =
     return changes.select("country_id", "iso3_code", "year", "change", "old_value", "value")
 
 
+def refresh_entity_names(store: StarStore, records: DataFrame) -> DataFrame:
+    """Give stored entities the newest landed name of their code and return those whose name changed.
+
+    Names without outer blanks count, from any indicator; empty ones don't. A
+    name too long for the table is listed under ``runs/<names>/too_long`` and
+    the stored one stays. Report rows take the names of their codes; the report
+    is written first, so that a stop in between is made good by a second run.
+    """
+    named = (records.withColumn("country_name", trimmed("country_name"))
+             .where(F.col("countryiso3code").isNotNull() & (F.col("country_name") != "")))
+    newest = latest_rows(named, ["countryiso3code"], ["country_name"]).toDF("iso3_code", "_newest")
+    dim, report = store.read(DIMENSION), store.read(REPORT)
+    entities = materialize(dim.join(newest, "iso3_code"))
+    fits = F.length("_newest") <= MAX_NAME_LENGTH
+    entities.where(~fits).select("id", "iso3_code", F.col("_newest").alias("name")).write.parquet(
+        store.new_run_path("names", "too_long"))
+    entities = entities.where(fits)
+    changes = materialize(entities.where(~F.col("name").eqNullSafe(F.col("_newest")))
+                          .select("id", "iso3_code", F.col("name").alias("old_name"), F.col("_newest").alias("name")))
+
+    of_code = entities.groupBy(pad_code("iso3_code").alias("_code")).agg(F.min_by("_newest", "id").alias("_newest"))
+    store.replace(REPORT, report.join(of_code, pad_code(report["iso3_code"]) == F.col("_code"), "left")
+                  .withColumn("name", F.coalesce("_newest", "name")))
+    store.replace(DIMENSION, dim.join(changes.select("id", F.col("name").alias("_newest")), "id", "left")
+                  .withColumn("name", F.coalesce("_newest", "name")))
+    return changes
+
+
 def same_entities(dim: DataFrame) -> DataFrame:
     """``id, kept_id`` of every entity: the smallest id among those that are the same.
 

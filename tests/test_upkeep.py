@@ -14,7 +14,7 @@ from panelflow import jobs
 from panelflow.operators.records import flat_records
 from panelflow.plans.report import read_exports, write_exports, write_json_array
 from panelflow.plans.store import StarStore
-from panelflow.plans.upkeep import history_records, merge_repeated_entities, refresh_stored_facts
+from panelflow.plans.upkeep import history_records, merge_repeated_entities, refresh_entity_names, refresh_stored_facts
 from panelflow.sources.tables import read_table
 from tests.brute import sequential_load
 from tests.conftest import odd_dir, scale
@@ -62,6 +62,45 @@ def test_refresh_lists_every_changed_year_and_a_second_run_none(spark, folder):
     assert refresh_stored_facts(store, records).count() == 0
 
 
+@pytest.mark.parametrize("folder", [odd_dir(), scale("sf0.01")], ids=["odd", "sf0.01"])
+def test_entities_and_report_take_the_newest_names(spark, folder):
+    newest = {}
+    for code, name in duck(folder).execute("SELECT countryiso3code, country.value FROM bronze_records "
+                                           "ORDER BY run_date, fetch_id, page, pos").fetchall():
+        if code is not None and name is not None and name.strip(" "):
+            newest[code] = name.strip(" ")
+    newest = {code: name for code, name in newest.items() if len(name) <= 255}
+    before = {r.id: r for r in read_table(spark, folder, "country_dim").collect()}
+    expected = {(r.id, r.iso3_code, r.name, newest[r.iso3_code]) for r in before.values()
+                if r.iso3_code in newest and r.name != newest[r.iso3_code]}
+    store = jobs._store(spark, folder, "t_names")
+    records = flat_records(read_table(spark, folder, "bronze_records"))
+    assert {tuple(r) for r in refresh_entity_names(store, records).collect()} == expected
+    assert {r.id: r.name for r in store.read("country_dim").collect()} == {
+        i: newest.get(r.iso3_code, r.name) for i, r in before.items()}
+    for row in store.read("pivot_gdp_report").where("iso3_code IS NOT NULL").collect():
+        if row.iso3_code in newest and any(r.iso3_code == row.iso3_code for r in before.values()):
+            assert row.name == newest[row.iso3_code]
+    assert refresh_entity_names(store, records).count() == 0
+
+
+def test_names_that_cannot_be_stored_are_listed(spark, store):
+    # Made-up names for the test.
+    store.append("country_dim", spark.createDataFrame([(1, "One", "ABC"), (2, None, "abc"), (3, "Two", None), (4, "Four", "DEF")],
+                                                      "id long, name string, iso3_code string"))
+    store.append("pivot_gdp_report", spark.createDataFrame([(1, "Stale", "abc"), (2, "Two", None)], "id long, name string, iso3_code string")
+                 .selectExpr("*", *[f"cast(0 as decimal(38,18)) as y{y}" for y in range(2019, 2024)]))
+    records = spark.createDataFrame(
+        [("2024-01-01", 1, 1, 1, "ABC", "x" * 256), ("2024-01-01", 1, 1, 2, "abc", " Éland "), ("2024-01-02", 2, 1, 1, "abc", "  "),
+         ("2024-01-02", 2, 1, 2, None, "Nobody"), ("2024-01-02", 2, 1, 3, "DEF", "é" * 255)],
+        "run_date string, fetch_id long, page int, pos int, countryiso3code string, country_name string")
+    changed = refresh_entity_names(store, records)
+    assert sorted(map(tuple, changed.collect())) == [(2, "abc", None, "Éland"), (4, "DEF", "Four", "é" * 255)]
+    assert {r.id: r.name for r in store.read("pivot_gdp_report").collect()} == {1: "Éland", 2: "Two"}
+    too_long = spark.read.parquet(store.run_path("names-*", "too_long"))
+    assert [(r.id, r.name) for r in too_long.collect()] == [(1, "x" * 256)]
+
+
 def test_repeated_entities_are_merged_year_by_year(spark, store):
     # Made-up entities for the test.
     entities = [(1, "One", "ABC"), (2, "Uno", " abc"), (3, "One", None), (4, " One ", None), (5, None, None), (6, None, None), (7, "Z", "ABC ")]
