@@ -91,7 +91,7 @@ def page_cutoff(classes: DataFrame) -> DataFrame:
     terminal = ok & (F.col("page") >= F.col("pages"))
     # Page numbers whose successor is absent: the first gap is the smallest of them + 1.
     nxt = c.select("fetch_id", (F.col("page") - 1).alias("page"), F.lit(True).alias("_has_next"))
-    gaps = c.join(nxt, ["fetch_id", "page"], "left")
+    gaps = c.join(nxt.hint("merge"), ["fetch_id", "page"], "left")
     first_pages = F.when(F.col("page") == 1, F.col("pages"))
     per_req = gaps.groupBy("fetch_id").agg(
         F.min(F.when(~ok, F.col("page"))).alias("_bad"),
@@ -153,11 +153,13 @@ def kept_only(records: DataFrame, cutoff: DataFrame, copies: DataFrame) -> DataF
 
     A repeated page counts once, by its place, so no record takes part in a
     de-duplication. Columns of ``cutoff`` beyond its own go to the records.
+    Page files compress so well that their size says little about the number of
+    records. So the joins are merge joins: nothing is broadcast on such a size.
     """
     own = ("end_reason", "failed", "pages_present", "pages_announced", "total_announced", "count_changed")
-    keep = cutoff.where(~F.col("failed") & (F.col("pages_kept") > 0)).drop(*own).join(copies, "fetch_id", "left")
+    keep = cutoff.where(~F.col("failed") & (F.col("pages_kept") > 0)).drop(*own).join(copies.hint("merge"), "fetch_id", "left")
     counts = F.coalesce(F.element_at("_copies", F.col("page")), F.col("_place"))
-    return (records.join(keep, "fetch_id")
+    return (records.join(keep.hint("merge"), "fetch_id")
             .where((F.col("page") >= 1) & (F.col("page") <= F.col("pages_kept")) & (F.col("_place") == counts))
             .drop("pages_kept", "_copies", "_place"))
 
@@ -210,7 +212,8 @@ def pages_of(records: DataFrame) -> DataFrame:
 def page_records(fetch_log: DataFrame, pages: DataFrame) -> DataFrame:
     """Records of every kept page of every non-failed request, with the request's run date."""
     pages = with_place(pages)
-    cutoff = page_cutoff(classify_pages(pages)).join(fetch_log.select("fetch_id", "run_date"), "fetch_id", "left")
+    run_dates = fetch_log.select("fetch_id", "run_date").hint("merge")
+    cutoff = page_cutoff(classify_pages(pages)).join(run_dates, "fetch_id", "left")
     recs = unnest_records(pages).select(
         "fetch_id", "page", "_place", "pos", "indicator_id", "country_name", "countryiso3code", "date", "value")
     return kept_only(recs, cutoff, copied_pages(pages)).select(

@@ -2,8 +2,11 @@
 
 import json
 
+import pytest
+
 from panelflow import jobs
 from panelflow.sources.pages import classify_pages, page_cutoff, page_records
+from panelflow.sources.tables import SCHEMAS
 from tests.conftest import scale
 
 R = {"indicator": {"id": "X", "value": "x"}, "country": {"id": "A", "value": "Alpha"},
@@ -95,6 +98,19 @@ def test_page_records_keep_order_types_and_copies(spark):
     assert rows[3]["country_name"] is None and rows[3]["countryiso3code"] == "ALP"
 
 
+@pytest.mark.parametrize("job", [jobs.page_records])
+def test_well_compressed_pages_are_not_broadcast(spark, tmp_path, job):
+    # 300 made-up pages of equal text: their file is tiny, their records are many.
+    body = json.dumps([{"pages": 1}, [R] * 100])
+    tables = {"api_pages": [(i, 1, 200, body, None) for i in range(300)], "bronze_records": [],
+              "fetch_log": [(i, None, "X", ["ALP", "BET"], 100, 1, None) for i in range(300)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = job(spark, str(tmp_path))
+    assert found.count() == (30000 if job is jobs.page_records else 300)
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_text_after_the_json_is_no_json(spark):
     good = '[{"pages":1},[]]'
     rows = [(i, 1, 200, body) for i, body in enumerate([good, good + " <html>", good + " ", good + "]", "[] []"])]
