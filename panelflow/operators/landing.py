@@ -122,7 +122,7 @@ def unanswered_entities(fetch_log: DataFrame, answered: DataFrame) -> DataFrame:
                  .dropDuplicates(["fetch_id", "requested_code"]))
     got = answered.select("fetch_id", F.col("countryiso3code").alias("requested_code")) \
         .where(F.col("requested_code").isNotNull()).distinct()
-    return requested.join(got, ["fetch_id", "requested_code"], "left_anti") \
+    return requested.join(got.hint("merge"), ["fetch_id", "requested_code"], "left_anti") \
         .select("fetch_id", "run_date", "indicator_id", "requested_code")
 
 

@@ -98,7 +98,7 @@ def test_page_records_keep_order_types_and_copies(spark):
     assert rows[3]["country_name"] is None and rows[3]["countryiso3code"] == "ALP"
 
 
-@pytest.mark.parametrize("job", [jobs.page_records])
+@pytest.mark.parametrize("job", [jobs.page_records, jobs.unanswered_entities])
 def test_well_compressed_pages_are_not_broadcast(spark, tmp_path, job):
     # 300 made-up pages of equal text: their file is tiny, their records are many.
     body = json.dumps([{"pages": 1}, [R] * 100])
