@@ -89,13 +89,20 @@ def duplicate_deliveries(pages: DataFrame, bronze: DataFrame) -> DataFrame:
 
 
 def repeated_observations(records: DataFrame) -> DataFrame:
-    """Observations landed by more than one request on the same run date, and whether they disagree."""
+    """Observations landed by more than one request on the same run date, and whether they disagree.
+
+    Records are shuffled once, by observation. Each value is counted at its first
+    request: a second distinct count would copy and shuffle all records again.
+    """
     key = ["run_date", "indicator_id", "countryiso3code", "date"]
-    fine = records.groupBy(*key, "fetch_id", "value").agg(F.count(F.lit(1)).alias("_n"))
-    return (fine.groupBy(*key)
+    fine = (records.select(*key, "fetch_id", "value").repartition(*key)
+            .groupBy(*key, "fetch_id", "value").agg(F.count(F.lit(1)).alias("_n")))
+    nth = F.row_number().over(Window.partitionBy(*key, "value").orderBy("fetch_id"))
+    return (fine.withColumn("_new_value", F.when(nth == 1, F.col("value")))
+            .groupBy(*key)
             .agg(F.countDistinct("fetch_id").alias("requests"),
                  F.sum("_n").cast("bigint").alias("rows"),
-                 F.countDistinct("value").alias("distinct_values"))
+                 F.count("_new_value").alias("distinct_values"))
             .where(F.col("requests") > 1)
             .withColumn("conflicting", F.col("distinct_values") > 1))
 

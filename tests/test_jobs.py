@@ -1,11 +1,12 @@
 """Jobs over landed records, pages and tables against plain statements of their results."""
 
+import datetime as dt
 import math
 
 import pytest
 
 from panelflow import jobs
-from panelflow.operators.landing import entity_selection
+from panelflow.operators.landing import entity_selection, repeated_observations
 from panelflow.operators.vintage import CURRENT_VALUES_SQL
 from tests.conftest import odd_dir, scale
 from tests.oracle import duck
@@ -77,3 +78,18 @@ def test_the_report_has_what_the_daily_load_added(spark):
     loaded = {r.iso3_code for r in jobs.etl_run(spark, odd_dir()).collect() if r.year in range(2019, 2024) and r.iso3_code}
     reported = {(r.iso3_code or "").rstrip() for r in jobs.etl_then_report(spark, odd_dir()).collect()}
     assert {code.rstrip() for code in loaded} <= reported
+
+
+RECORDS = ("fetch_id long, run_date date, page int, pos int, indicator_id string, country_name string, "
+           "countryiso3code string, date string, value double")
+
+
+def test_repeated_observations_are_counted_in_one_shuffle(spark):
+    # Made-up records: two requests share a value, one of them also has another, and one has none.
+    day = dt.date(2026, 11, 1)
+    rows = [(fetch, day, 1, pos, "X", "Alpha", code, "2020", value) for pos, (fetch, code, value) in enumerate(
+        [(1, "ABC", 1.0), (2, "ABC", 1.0), (2, "ABC", 2.0), (3, "ABC", None), (1, None, None), (2, None, None), (1, "XYZ", 1.0), (1, "XYZ", 2.0)])]
+    found = repeated_observations(spark.createDataFrame(rows, RECORDS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Expand" not in plan, plan
+    assert set(map(tuple, found.collect())) == {(day, "X", "ABC", "2020", 3, 4, 2, True), (day, "X", None, "2020", 2, 2, 0, False)}
