@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ..config import HEADLINE_INDICATOR
 from .records import RECENCY
 
+LAST_PLACE = ("run_date", "fetch_id", "last_place")
+
 
 def headline_rows(records: DataFrame, indicator: str = HEADLINE_INDICATOR) -> DataFrame:
     """Rows of one indicator that carry a value: what a load of that indicator reads."""
@@ -36,10 +38,21 @@ def _named(records: DataFrame) -> DataFrame:
     return records.where(F.col("countryiso3code").isNotNull() & F.col("country_name").isNotNull())
 
 
+def request_names(records: DataFrame) -> DataFrame:
+    """Codes and names once per request and run date, with their first and last place in it.
+
+    A place is page and position in one number. Spark keeps the least and greatest
+    numbers in a hash table of groups, but would sort all records to compare structs.
+    """
+    place = F.col("page").cast("bigint") * F.lit(2 ** 32) + F.col("pos")
+    return (_named(records).groupBy("countryiso3code", "country_name", "run_date", "fetch_id")
+            .agg(F.min(place).alias("first_place"), F.max(place).alias("last_place")))
+
+
 def name_history(records: DataFrame) -> DataFrame:
     """Per code and name: the run dates it was used on, and whether it is the code's latest name."""
-    days = (_named(records).groupBy("countryiso3code", "country_name", "run_date")
-            .agg(F.max(F.struct(*RECENCY)).alias("_last")))
+    days = (request_names(records).groupBy("countryiso3code", "country_name", "run_date")
+            .agg(F.max(F.struct(*LAST_PLACE)).alias("_last")))
     spans = days.groupBy("countryiso3code", "country_name").agg(
         F.min("run_date").alias("first_run_date"), F.max("run_date").alias("last_run_date"),
         F.count(F.lit(1)).alias("run_dates"), F.max("_last").alias("_last"))

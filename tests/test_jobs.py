@@ -6,6 +6,7 @@ import math
 import pytest
 
 from panelflow import jobs
+from panelflow.operators import entities
 from panelflow.operators.landing import entity_selection, repeated_observations
 from panelflow.operators.vintage import CURRENT_VALUES_SQL
 from tests.conftest import odd_dir, scale
@@ -84,6 +85,19 @@ RECORDS = ("fetch_id long, run_date date, page int, pos int, indicator_id string
            "countryiso3code string, date string, value double")
 
 
+@pytest.mark.parametrize("of_names", [entities.name_history])
+def test_records_are_not_sorted_to_find_names(spark, of_names):
+    # Made-up records: the newest name stands on the later page, at a lower position.
+    day = dt.date(2026, 11, 1)
+    rows = [(1, day, 2, 0, "X", "New", "ABC", "2020", 1.0), (1, day, 1, 7, "X", "Old", "ABC", "2019", 1.0),
+            (1, day, 1, 9, "X", "Old", "ABC", "2018", 1.0), (2, day, 1, 0, "X", None, "ABC", "2020", 1.0)]
+    found = of_names(spark.createDataFrame(rows, RECORDS))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.rindex("Exchange"):], plan
+    expected = {entities.name_history: [("ABC", "New", day, day, 1, True), ("ABC", "Old", day, day, 1, False)]}
+    assert sorted(map(tuple, found.collect())) == expected[of_names]
+
+
 def test_repeated_observations_are_counted_in_one_shuffle(spark):
     # Made-up records: two requests share a value, one of them also has another, and one has none.
     day = dt.date(2026, 11, 1)
