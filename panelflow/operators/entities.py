@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import HEADLINE_INDICATOR
-from .records import RECENCY
 
 LAST_PLACE = ("run_date", "fetch_id", "last_place")
 
@@ -63,10 +62,9 @@ def name_history(records: DataFrame) -> DataFrame:
 
 def name_variants(records: DataFrame) -> DataFrame:
     """Codes landed under more than one name, with the first-loaded and the latest name."""
-    named = _named(records)
-    per_name = (named.groupBy("countryiso3code", "country_name")
-                .agg(F.min(F.struct("fetch_id", "page", "pos")).alias("_first"),
-                     F.max(F.struct(*RECENCY)).alias("_last")))
+    per_name = (request_names(records).groupBy("countryiso3code", "country_name")
+                .agg(F.min(F.struct("fetch_id", "first_place")).alias("_first"),
+                     F.max(F.struct(*LAST_PLACE)).alias("_last")))
     return (per_name.groupBy("countryiso3code")
             .agg(F.count(F.lit(1)).alias("distinct_names"),
                  F.min_by("country_name", "_first").alias("first_name"),
