@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import HEADLINE_INDICATOR
+from .records import latest_rows
 
 LAST_PLACE = ("run_date", "fetch_id", "last_place")
 
@@ -48,6 +49,11 @@ def request_names(records: DataFrame) -> DataFrame:
             .agg(F.min(place).alias("first_place"), F.max(place).alias("last_place")))
 
 
+def latest_names(records: DataFrame) -> DataFrame:
+    """Every code with the name of its most recent record: ``countryiso3code, country_name``."""
+    return latest_rows(request_names(records), ["countryiso3code"], ["country_name"], order=LAST_PLACE)
+
+
 def name_history(records: DataFrame) -> DataFrame:
     """Per code and name: the run dates it was used on, and whether it is the code's latest name."""
     days = (request_names(records).groupBy("countryiso3code", "country_name", "run_date")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_DIVISOR, HEADLINE_INDICATOR, MAX_NAME_LENGTH
 from ..functions.periods import trimmed
 from ..functions.text import pad_code
+from ..operators.entities import latest_names
 from ..operators.keys import assign_ordered_ids, next_id
 from ..operators.pivot import period_pivot
-from ..operators.records import current_values, latest_rows
+from ..operators.records import current_values
 from ..session import materialize
 from .daily import backfill_runs, failing_requests
 from .extract import kept_records
@@ -58,8 +59,8 @@ def refresh_entity_names(store: StarStore, records: DataFrame) -> DataFrame:
     is written first, so that a stop in between is made good by a second run.
     """
     named = (records.withColumn("country_name", trimmed("country_name"))
-             .where(F.col("countryiso3code").isNotNull() & (F.col("country_name") != "")))
-    newest = latest_rows(named, ["countryiso3code"], ["country_name"]).toDF("iso3_code", "_newest")
+             .where(F.col("country_name") != ""))
+    newest = latest_names(named).toDF("iso3_code", "_newest")
     dim, report = store.read(DIMENSION), store.read(REPORT)
     entities = materialize(dim.join(newest, "iso3_code"))
     fits = F.length("_newest") <= MAX_NAME_LENGTH

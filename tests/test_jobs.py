@@ -85,7 +85,7 @@ RECORDS = ("fetch_id long, run_date date, page int, pos int, indicator_id string
            "countryiso3code string, date string, value double")
 
 
-@pytest.mark.parametrize("of_names", [entities.name_history, entities.name_variants])
+@pytest.mark.parametrize("of_names", [entities.name_history, entities.name_variants, entities.latest_names])
 def test_records_are_not_sorted_to_find_names(spark, of_names):
     # Made-up records: the newest name stands on the later page, at a lower position.
     day = dt.date(2026, 11, 1)
@@ -95,7 +95,7 @@ def test_records_are_not_sorted_to_find_names(spark, of_names):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan[plan.rindex("Exchange"):], plan
     expected = {entities.name_history: [("ABC", "New", day, day, 1, True), ("ABC", "Old", day, day, 1, False)],
-                entities.name_variants: [("ABC", 2, "Old", "New")]}
+                entities.name_variants: [("ABC", 2, "Old", "New")], entities.latest_names: [("ABC", "New")]}
     assert sorted(map(tuple, found.collect())) == expected[of_names]
 
 
