@@ -29,7 +29,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality measures, and whether it is kept."""
-    return judge_quality(documents(spark, folder)).select(
+    return judge_quality(documents(spark, folder), columns=["doc_id"]).select(
         "document.doc_id", *(f"quality.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                                                       "base_failed", "kept", "common_words")))
 

@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 
+from panelflow.llm.jobs import quality_rules
 from panelflow.llm.quality import judge_quality
 
 from .texts import ODD, frame, prose
@@ -65,3 +66,26 @@ def test_copies_are_not_boilerplate(spark):
 def test_null_hosts_and_empty_tables(spark):
     assert judged(frame(spark, [])) == []
     assert [r.kept for r in judged(frame(spark, [prose(3)] * 2, ids=[None, None], host=None))] == [True, True]
+
+
+def joined_columns(judged):
+    """The schema of the join that adds the common lines to the documents, as JSON."""
+    plan = judged._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().apply(0)
+    return plan.schema().json()
+
+
+def test_measures_are_joined_without_texts(spark, tmp_path):
+    menu = prose(77, lines=7, words=11)
+    docs = frame(spark, [*ODD, *(menu + "\n" + prose(i) for i in range(30))])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    measures = quality_rules(spark, str(tmp_path))
+    assert '"text"' not in joined_columns(measures)
+    whole = judge_quality(docs).select("document.doc_id", "quality.*").select(measures.columns)
+    assert sorted(measures.collect()) == sorted(whole.collect())
+
+
+def test_texts_are_joined_once(spark):
+    judged = judge_quality(frame(spark, [prose(1)])).select("document.*", "quality.own_text")
+    assert joined_columns(judged).count('"text"') == 1
